@@ -1,25 +1,44 @@
 """Ready-to-run jobs: each takes a session and a store folder and returns a DataFrame.
 
-These bind the operators to the tables of a store with their declared
-schemas. Jobs that write (ingestion, layouts, quarantines, streams) write
-below a new folder in the session's checkpoint root, never into the store
-they read from.
+These bind the operators to the tables of a store, read with their declared
+schemas. Jobs that write (ingestion, layouts, quarantines, streams) write to a
+new store layered over the given one, in a fresh folder below the session's
+checkpoint root; the given folder is only read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnstrail.operators import reports
+from dnstrail.operators import history, infra, planning, quality, reports, runs, sketches, targets
+from dnstrail.operators.lookups import flatten_answers as _flatten_answers
+from dnstrail.operators.lookups import stage_lookups as _stage_lookups
+from dnstrail.plans import ingest, layout, suite
+from dnstrail.session import scratch_path
+from dnstrail.sources.resolvers import ScriptedResolver
 from dnstrail.sources.store import Store
 
+# The parameters these jobs run with.
+SNAPSHOT_RUN = 19
+MAX_AVG_TTL = 300
+AS_OF = planning.AS_OF_FOR_TESTS
+
+
+def _store(spark: SparkSession, root: str) -> Store:
+    return Store(spark, root)
+
 
 def _t(spark: SparkSession, root: str, *names: str):
-    store = Store(spark, root)
+    store = _store(spark, root)
     tables = [store.table(n) for n in names]
     return tables[0] if len(tables) == 1 else tables
 
 
+def _layer(spark: SparkSession, root: str, label: str) -> Store:
+    """A new writable store over the read-only one at ``root``."""
+    return Store(spark, scratch_path(spark, label), base=_store(spark, root))
+
+
 # -- the six reports ---------------------------------------------------------------
 
 
@@ -48,4 +67,269 @@ def resolution_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def low_ttl_domains(spark: SparkSession, root: str) -> DataFrame:
-    return reports.low_ttl_domains(*_t(spark, root, "domains", "dns_records"), max_avg_ttl=300)
+    return reports.low_ttl_domains(*_t(spark, root, "domains", "dns_records"), max_avg_ttl=MAX_AVG_TTL)
+
+
+def run_reports(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, "reports")
+    return suite.run_reports(_store(spark, root), out)
+
+
+# -- history -----------------------------------------------------------------------
+
+
+def last_seen(spark: SparkSession, root: str) -> DataFrame:
+    return history.last_seen(_t(spark, root, "dns_records"))
+
+
+def current_records(spark: SparkSession, root: str) -> DataFrame:
+    return history.current_records(*_t(spark, root, "resolution_log", "dns_records"))
+
+
+def record_changes(spark: SparkSession, root: str) -> DataFrame:
+    return history.record_changes(*_t(spark, root, "resolution_log", "dns_records"))
+
+
+def stopped_resolving(spark: SparkSession, root: str) -> DataFrame:
+    return history.stopped_resolving(_t(spark, root, "resolution_log"))
+
+
+def nameserver_changes(spark: SparkSession, root: str) -> DataFrame:
+    return history.nameserver_changes(*_t(spark, root, "resolution_log", "dns_records"))
+
+
+def record_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    return history.record_lifetimes(_t(spark, root, "dns_records"))
+
+
+def value_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return history.value_intervals(_t(spark, root, "dns_records"))
+
+
+def flapping_lookups(spark: SparkSession, root: str) -> DataFrame:
+    return history.flapping_lookups(_t(spark, root, "resolution_log"))
+
+
+def new_domains_per_run(spark: SparkSession, root: str) -> DataFrame:
+    return history.new_domains_per_run(_t(spark, root, "resolution_log"))
+
+
+def domain_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return history.domain_lifecycle(*_t(spark, root, "domains", "resolution_log"))
+
+
+def latest_status_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return history.latest_status_matrix(*_t(spark, root, "domains", "resolution_log"))
+
+
+def run_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return history.run_snapshot(_t(spark, root, "dns_records"), SNAPSHOT_RUN)
+
+
+def dedupe_records(spark: SparkSession, root: str) -> DataFrame:
+    return layout.write_deduped_records(_layer(spark, root, "dedupe"), _t(spark, root, "dns_records"))
+
+
+# -- runs --------------------------------------------------------------------------
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    return runs.run_summary(*_t(spark, root, "resolution_log", "dns_records"))
+
+
+def partial_runs(spark: SparkSession, root: str) -> DataFrame:
+    return runs.partial_runs(*_t(spark, root, "runs", "resolution_log"))
+
+
+def run_throughput(spark: SparkSession, root: str) -> DataFrame:
+    return runs.run_throughput(*_t(spark, root, "runs", "resolution_log"))
+
+
+def status_by_run(spark: SparkSession, root: str) -> DataFrame:
+    return runs.status_by_run(_t(spark, root, "resolution_log"))
+
+
+def domains_per_run_status(spark: SparkSession, root: str) -> DataFrame:
+    return runs.domains_per_run_status(_t(spark, root, "resolution_log"))
+
+
+def type_coverage_by_run(spark: SparkSession, root: str) -> DataFrame:
+    return runs.type_coverage_by_run(*_t(spark, root, "resolution_log", "dns_records"))
+
+
+def ttl_by_type_and_run(spark: SparkSession, root: str) -> DataFrame:
+    return runs.ttl_by_type_and_run(_t(spark, root, "dns_records"))
+
+
+def answers_per_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return runs.answers_per_lookup(_t(spark, root, "dns_records"))
+
+
+# -- quality -----------------------------------------------------------------------
+
+
+def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.integrity_audit(*_t(spark, root, "runs", "domains", "dns_records", "resolution_log"))
+
+
+def out_of_window_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.out_of_window_rows(*_t(spark, root, "runs", "resolution_log", "dns_records"))
+
+
+def domains_without_records(spark: SparkSession, root: str) -> DataFrame:
+    return quality.domains_without_records(*_t(spark, root, "domains", "dns_records"))
+
+
+def unlooked_domains(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unlooked_domains(*_t(spark, root, "domains", "resolution_log"))
+
+
+def missing_record_types(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missing_record_types(_t(spark, root, "dns_records"))
+
+
+def failed_lookups(spark: SparkSession, root: str) -> DataFrame:
+    return quality.failed_lookups(_t(spark, root, "resolution_log"))
+
+
+def success_rate(spark: SparkSession, root: str) -> DataFrame:
+    return quality.success_rate(*_t(spark, root, "domains", "resolution_log"))
+
+
+def domain_lookup_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.domain_lookup_report(*_t(spark, root, "domains", "resolution_log"))
+
+
+# -- infrastructure ----------------------------------------------------------------
+
+
+def shared_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return infra.shared_addresses(_t(spark, root, "dns_records"))
+
+
+def top_nameservers(spark: SparkSession, root: str) -> DataFrame:
+    return infra.top_nameservers(_t(spark, root, "dns_records"))
+
+
+def mx_providers(spark: SparkSession, root: str) -> DataFrame:
+    return infra.mx_providers(_t(spark, root, "dns_records"))
+
+
+def cname_targets(spark: SparkSession, root: str) -> DataFrame:
+    return infra.cname_targets(_t(spark, root, "dns_records"))
+
+
+def fast_flux_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return infra.fast_flux_candidates(_t(spark, root, "dns_records"))
+
+
+def errors_by_nameserver(spark: SparkSession, root: str) -> DataFrame:
+    return infra.errors_by_nameserver(*_t(spark, root, "resolution_log", "dns_records"))
+
+
+def infrastructure_groups(spark: SparkSession, root: str) -> DataFrame:
+    return infra.infrastructure_groups(*_t(spark, root, "resolution_log", "dns_records"))
+
+
+def null_mx_domains(spark: SparkSession, root: str) -> DataFrame:
+    return infra.null_mx_domains(*_t(spark, root, "resolution_log", "dns_records"))
+
+
+def spf_policy(spark: SparkSession, root: str) -> DataFrame:
+    return infra.spf_policy(*_t(spark, root, "resolution_log", "dns_records"))
+
+
+def parse_records(spark: SparkSession, root: str) -> DataFrame:
+    return layout.write_parsed_records(_layer(spark, root, "parsed"), _t(spark, root, "dns_records"))
+
+
+# -- sketches ----------------------------------------------------------------------
+
+
+def approx_distinct_values(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_values(_t(spark, root, "dns_records"))
+
+
+def ttl_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.ttl_quantiles(_t(spark, root, "dns_records"))
+
+
+def heavy_hitter_values(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.heavy_hitter_values(_t(spark, root, "dns_records"))
+
+
+# -- targets and planning ------------------------------------------------------------
+
+
+def normalize_targets(spark: SparkSession, root: str) -> DataFrame:
+    return targets.normalize_targets(_t(spark, root, "targets"))
+
+
+def work_plan(spark: SparkSession, root: str) -> DataFrame:
+    return targets.work_plan(_t(spark, root, "targets"))
+
+
+def invalid_targets(spark: SparkSession, root: str) -> DataFrame:
+    layer = _layer(spark, root, "targets")
+    _, quarantined = layout.quarantine_targets(layer, _t(spark, root, "targets"))
+    return quarantined.groupBy("raw", "reason").count().withColumnRenamed("count", "lines")
+
+
+def dropped_domains(spark: SparkSession, root: str) -> DataFrame:
+    return targets.dropped_domains(*_t(spark, root, "domains", "targets"))
+
+
+def due_lookups(spark: SparkSession, root: str) -> DataFrame:
+    tg, domains, log, records = _t(spark, root, "targets", "domains", "resolution_log", "dns_records")
+    return planning.due_lookups(targets.work_plan(tg), domains, log, records, AS_OF)
+
+
+# -- lookups and ingestion -------------------------------------------------------------
+
+
+def _resolver(spark: SparkSession, root: str) -> ScriptedResolver:
+    return ScriptedResolver(_t(spark, root, "lookup_responses"))
+
+
+def stage_lookups(spark: SparkSession, root: str) -> DataFrame:
+    layer = _layer(spark, root, "staging")
+    plan = targets.work_plan(_t(spark, root, "targets"))
+    staged = _stage_lookups(plan, _resolver(spark, root))
+    path = layer.path("staged")
+    staged.write.mode("overwrite").parquet(path)
+    back = spark.read.schema(staged.schema).parquet(path)
+    return back.select("name", "record_type", "type_pos", "status", "records", "calls")
+
+
+def flatten_answers(spark: SparkSession, root: str) -> DataFrame:
+    return _flatten_answers(_t(spark, root, "attempts"))
+
+
+def register_domains(spark: SparkSession, root: str) -> DataFrame:
+    layer = _layer(spark, root, "register")
+    return ingest.register_domains(layer, targets.normalize_targets(layer.table("targets")))
+
+
+def ingest_run(spark: SparkSession, root: str) -> DataFrame:
+    layer = _layer(spark, root, "ingest")
+    return ingest.ingest_run(layer, layer.table("targets"), _resolver(spark, root))
+
+
+def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    layer = _layer(spark, root, "delta")
+    return ingest.incremental_ingest(layer, layer.table("targets"), _resolver(spark, root), AS_OF)
+
+
+def load_staged_run(spark: SparkSession, root: str) -> DataFrame:
+    layer = _layer(spark, root, "load")
+    return ingest.load_staged_run(layer, layer.table("attempts"))
+
+
+def partition_store_by_run(spark: SparkSession, root: str) -> DataFrame:
+    target = Store(spark, scratch_path(spark, "by-run"))
+    return layout.partition_store_by_run(target, *_t(spark, root, "resolution_log", "dns_records"))
+
+
+def resume_partial_run(spark: SparkSession, root: str) -> DataFrame:
+    layer = _layer(spark, root, "resume")
+    return ingest.resume_partial_run(layer, ingest.latest_open_run(layer), _resolver(spark, root))

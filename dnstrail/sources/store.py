@@ -13,6 +13,10 @@ Layout below one root folder:
 A table may also be a single ``<name>.parquet`` file, as in an exported
 snapshot. Every read passes the declared schema; a missing table reads as an
 empty DataFrame.
+
+A store may sit on top of a read-only ``base`` store: reads return the base
+rows and this store's rows together, and writes go only to this store. New
+runs can so be recorded next to an existing history without copying it.
 """
 
 from __future__ import annotations
@@ -48,19 +52,32 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 class Store:
     """Typed access to the tables below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: "Store | None" = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+    def _own(self, name: str, schema: T.StructType) -> DataFrame | None:
         for candidate in (self.path(name), self.path(name) + ".parquet"):
             df = read_table(self.spark, candidate, schema)
             if df is not None:
                 return df
-        return self.spark.createDataFrame([], schema)
+        return None
+
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        parts = [] if self.base is None else [self.base._read(name, schema)]
+        own = self._own(name, schema)
+        if own is not None:
+            parts.append(own)
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def table(self, name: str) -> DataFrame:
         """The named table with its declared schema; ``runs`` includes closures."""
@@ -97,6 +114,7 @@ class Store:
 
         Writing to the partition folder itself replaces that run's files even
         when ``df`` is empty, which a dynamic partition overwrite would not.
+        Only this store's layer is replaced, never the base.
         """
         target = f"{self.path(name)}/run_id={int(run_id)}"
         df.drop("run_id").write.mode("overwrite").parquet(target)
@@ -115,7 +133,10 @@ class Store:
         return run_id
 
     def close_run(self, run_id: int) -> None:
-        """Record the finish time of a run."""
+        """Record the finish time of a run; a run already closed keeps its time."""
+        closed = self.runs().filter((F.col("id") == int(run_id)) & F.col("finished_at").isNotNull())
+        if closed.limit(1).count():
+            return
         row = self.spark.range(1).select(
             F.lit(int(run_id)).cast("bigint").alias("id"),
             F.current_timestamp().alias("finished_at"),
