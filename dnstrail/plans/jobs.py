@@ -17,6 +17,8 @@ from dnstrail.plans import ingest, layout, suite
 from dnstrail.session import scratch_path
 from dnstrail.sources.resolvers import ScriptedResolver
 from dnstrail.sources.store import Store
+from dnstrail.sources.streams import table_stream
+from dnstrail.streaming import alerts, loader, monitors
 
 # The parameters these jobs run with.
 SNAPSHOT_RUN = 19
@@ -333,3 +335,40 @@ def partition_store_by_run(spark: SparkSession, root: str) -> DataFrame:
 def resume_partial_run(spark: SparkSession, root: str) -> DataFrame:
     layer = _layer(spark, root, "resume")
     return ingest.resume_partial_run(layer, ingest.latest_open_run(layer), _resolver(spark, root))
+
+
+# -- streams -----------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    root = scratch_path(spark, label)
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "status-counts")
+    agg = monitors.status_counts(table_stream(spark, root, "resolution_log"))
+    return monitors.run_monitor(agg, sink, ckpt, monitors.STATUS_COUNTS, ["run_id", "status"])
+
+
+def stream_lookup_rate(spark: SparkSession, root: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "lookup-rate")
+    agg = monitors.lookup_rate(table_stream(spark, root, "resolution_log"))
+    return monitors.run_monitor(agg, sink, ckpt, monitors.LOOKUP_RATE, ["window_start"])
+
+
+def stream_first_seen_values(spark: SparkSession, root: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "first-seen")
+    agg = monitors.first_seen_values(table_stream(spark, root, "dns_records"))
+    return monitors.run_monitor(agg, sink, ckpt, monitors.FIRST_SEEN, ["domain_id", "record_type", "value"])
+
+
+def stream_stopped_resolving(spark: SparkSession, root: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "stop-alerts")
+    return alerts.run_alerts(table_stream(spark, root, "resolution_log"), sink, ckpt)
+
+
+def stream_load_attempts(spark: SparkSession, root: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "stream-load")
+    store = _store(spark, root)
+    return loader.run_loader(table_stream(spark, root, "attempts"), store, Store(spark, sink), ckpt)

@@ -14,14 +14,21 @@ gets exactly one more call, and the second outcome counts.
 
 from __future__ import annotations
 
+import sys
+
 import time
 from collections.abc import Callable, Iterable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnstrail.schemas import ANSWERS, STAGED, STATUSES
 
+# The functions below run in executor Python workers; ship them by value so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_RETRY_ON = tuple(s for s in STATUSES if s != "ok")
 
 
