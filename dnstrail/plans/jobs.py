@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnstrail.operators import history, infra, planning, quality, reports, runs, sketches, targets
+from dnstrail.operators import clusters, history, infra, planning, quality, reports, runs, sketches, targets
 from dnstrail.operators.lookups import flatten_answers as _flatten_answers
 from dnstrail.operators.lookups import stage_lookups as _stage_lookups
 from dnstrail.plans import ingest, layout, suite
@@ -372,3 +372,7 @@ def stream_load_attempts(spark: SparkSession, root: str) -> DataFrame:
     sink, ckpt = _stream_dirs(spark, "stream-load")
     store = _store(spark, root)
     return loader.run_loader(table_stream(spark, root, "attempts"), store, Store(spark, sink), ckpt)
+
+
+def infrastructure_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.infrastructure_clusters(_t(spark, root, "dns_records"))

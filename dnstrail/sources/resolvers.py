@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterable
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dnstrail.schemas import ANSWERS, STAGED, STATUSES
 
@@ -139,9 +140,7 @@ class ClientResolver:
         src = plan.select(*extra, "name", "record_type", "type_pos")
         if self.partitions:
             src = src.repartition(self.partitions)
-        schema = src.schema
-        for field in STAGED.fields[3:]:
-            schema = schema.add(field)
+        schema = T.StructType(list(src.schema.fields) + list(STAGED.fields[3:]))
         return src.mapInPandas(_lookup_batches(self.make_client, self.retry_on, self.retry_wait), schema)
 
 
