@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnstrail.operators import clusters, history, infra, planning, quality, reports, runs, sketches, targets
+from dnstrail.operators import clusters, history, models, infra, planning, quality, reports, runs, sketches, targets
 from dnstrail.operators.lookups import flatten_answers as _flatten_answers
 from dnstrail.operators.lookups import stage_lookups as _stage_lookups
 from dnstrail.plans import ingest, layout, suite
@@ -376,3 +376,14 @@ def stream_load_attempts(spark: SparkSession, root: str) -> DataFrame:
 
 def infrastructure_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.infrastructure_clusters(_t(spark, root, "dns_records"))
+
+
+# -- models ------------------------------------------------------------------------
+
+
+def stop_resolving_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.stop_resolving_model(*_t(spark, root, "resolution_log", "dns_records", "domains"))
+
+
+def domain_similarity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.domain_similarity_clusters(*_t(spark, root, "resolution_log", "dns_records"))
