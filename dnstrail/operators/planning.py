@@ -52,7 +52,9 @@ WHERE NOT seen
         OR epoch_us(TIMESTAMPTZ '2026-03-21 03:00:00+00') > epoch_us(resolved_at) + CAST(min_ttl AS BIGINT) * 1000000))
 """
 
-AS_OF_FOR_TESTS = dt.datetime(2026, 3, 21, 3, 0, tzinfo=dt.timezone.utc)
+# The as-of time of the packaged due-lookups job: a day after the last run of the
+# sample history it ships with. Pass ``as_of`` to use another.
+DEFAULT_AS_OF = dt.datetime(2026, 3, 21, 3, 0, tzinfo=dt.timezone.utc)
 
 
 def due_lookups(

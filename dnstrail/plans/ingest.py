@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnstrail.operators.ids import assign_ids, next_id
-from dnstrail.operators.lookups import flatten_answers, split_staged, staged_outcomes, stage_lookups
+from dnstrail.operators.lookups import split_staged, staged_outcomes, stage_lookups
 from dnstrail.operators.planning import due_lookups
 from dnstrail.operators.targets import normalize_targets, plan_lookups
 from dnstrail.schemas import ATTEMPTS, DEFAULT_RECORD_TYPES, DOMAINS
+from dnstrail.session import cut_lineage
 from dnstrail.sources.store import Store
 
 
@@ -159,8 +160,10 @@ def incremental_ingest(
     """
     names = normalize_targets(targets)
     full = plan_lookups(names, record_types)
-    due = due_lookups(
-        full, store.table("domains"), store.table("resolution_log"), store.table("dns_records"), as_of
+    # Fix the due set before this run writes anything: re-evaluated afterwards
+    # it would no longer list the pairs this run looked up.
+    due = cut_lineage(
+        due_lookups(full, store.table("domains"), store.table("resolution_log"), store.table("dns_records"), as_of)
     )
     run_id = store.open_run()
     domains = register_domains(store, names)

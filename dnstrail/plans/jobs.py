@@ -20,10 +20,10 @@ from dnstrail.sources.store import Store
 from dnstrail.sources.streams import table_stream
 from dnstrail.streaming import alerts, loader, monitors
 
-# The parameters these jobs run with.
+# Default parameters of the packaged jobs.
 SNAPSHOT_RUN = 19
 MAX_AVG_TTL = 300
-AS_OF = planning.AS_OF_FOR_TESTS
+AS_OF = planning.DEFAULT_AS_OF
 
 
 def _store(spark: SparkSession, root: str) -> Store:
@@ -68,8 +68,8 @@ def resolution_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return reports.resolution_outcomes(*_t(spark, root, "domains", "resolution_log"))
 
 
-def low_ttl_domains(spark: SparkSession, root: str) -> DataFrame:
-    return reports.low_ttl_domains(*_t(spark, root, "domains", "dns_records"), max_avg_ttl=MAX_AVG_TTL)
+def low_ttl_domains(spark: SparkSession, root: str, max_avg_ttl: float = MAX_AVG_TTL) -> DataFrame:
+    return reports.low_ttl_domains(*_t(spark, root, "domains", "dns_records"), max_avg_ttl=max_avg_ttl)
 
 
 def run_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -124,8 +124,8 @@ def latest_status_matrix(spark: SparkSession, root: str) -> DataFrame:
     return history.latest_status_matrix(*_t(spark, root, "domains", "resolution_log"))
 
 
-def run_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return history.run_snapshot(_t(spark, root, "dns_records"), SNAPSHOT_RUN)
+def run_snapshot(spark: SparkSession, root: str, run_id: int = SNAPSHOT_RUN) -> DataFrame:
+    return history.run_snapshot(_t(spark, root, "dns_records"), run_id)
 
 
 def dedupe_records(spark: SparkSession, root: str) -> DataFrame:
@@ -281,9 +281,9 @@ def dropped_domains(spark: SparkSession, root: str) -> DataFrame:
     return targets.dropped_domains(*_t(spark, root, "domains", "targets"))
 
 
-def due_lookups(spark: SparkSession, root: str) -> DataFrame:
+def due_lookups(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     tg, domains, log, records = _t(spark, root, "targets", "domains", "resolution_log", "dns_records")
-    return planning.due_lookups(targets.work_plan(tg), domains, log, records, AS_OF)
+    return planning.due_lookups(targets.work_plan(tg), domains, log, records, as_of)
 
 
 # -- lookups and ingestion -------------------------------------------------------------
@@ -317,9 +317,9 @@ def ingest_run(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_run(layer, layer.table("targets"), _resolver(spark, root))
 
 
-def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     layer = _layer(spark, root, "delta")
-    return ingest.incremental_ingest(layer, layer.table("targets"), _resolver(spark, root), AS_OF)
+    return ingest.incremental_ingest(layer, layer.table("targets"), _resolver(spark, root), as_of)
 
 
 def load_staged_run(spark: SparkSession, root: str) -> DataFrame:

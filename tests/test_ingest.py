@@ -148,3 +148,21 @@ def test_load_staged_run_twice_leaves_same_rows(spark, tmp_path, odd):
     assert spark_rows(layer.runs().filter("id = 20")) == runs1 and runs1[0][2] is not None
     quarantined = spark.read.parquet(layer.path("quarantine/attempts"))
     assert quarantined.count() > 0 and quarantined.filter("reason IS NULL").count() == 0
+
+
+def test_incremental_run_looks_up_only_due_pairs(spark, tmp_path, small):
+    from dnstrail.operators.planning import DEFAULT_AS_OF, due_lookups
+    from dnstrail.operators.targets import work_plan
+
+    base = Store(spark, small)
+    layer = Store(spark, str(tmp_path / "delta"), base=base)
+    due = due_lookups(
+        work_plan(base.table("targets")), base.table("domains"), base.table("resolution_log"),
+        base.table("dns_records"), DEFAULT_AS_OF,
+    )
+    want = sorted((r.name, r.record_type, r.reason) for r in due.collect())
+    out = ingest.incremental_ingest(layer, base.table("targets"), ScriptedResolver(base.table("lookup_responses")), DEFAULT_AS_OF)
+    got = sorted((r.name, r.record_type, r.reason) for r in out.collect())
+    assert got == want
+    new_run = layer.table("resolution_log").filter("run_id = 21")
+    assert new_run.count() == len(want)

@@ -84,3 +84,15 @@ def test_work_plan_row_count_is_names_times_types(spark, small):
     names = normalize_targets(tg).count()
     assert work_plan(tg).count() == names * 6
     assert work_plan(tg).filter(F.col("type_pos") == 5).count() == names
+
+
+def test_read_targets_keeps_lines_as_typed(spark, tmp_path):
+    from dnstrail.sources.targets import read_targets
+
+    path = tmp_path / "targets.txt"
+    path.write_text("Example.COM.\n  a.example\t\n\n.\n", encoding="utf-8")
+    lines = [r.domain for r in read_targets(spark, str(path)).collect()]
+    assert lines == ["Example.COM.", "  a.example\t", "", "."]
+    assert sorted(spark_rows(normalize_targets(read_targets(spark, str(path))))) == [
+        ("",), ("a.example",), ("example.com",)
+    ]
