@@ -56,6 +56,10 @@ def shared_nameservers(spark: SparkSession, root: str) -> DataFrame:
     return reports.shared_nameservers(*_t(spark, root, "domains", "dns_records"))
 
 
+def nameserver_members(spark: SparkSession, root: str) -> DataFrame:
+    return reports.nameserver_members(*_t(spark, root, "domains", "dns_records"))
+
+
 def ipv6_readiness(spark: SparkSession, root: str) -> DataFrame:
     return reports.ipv6_readiness(*_t(spark, root, "domains", "dns_records"))
 
