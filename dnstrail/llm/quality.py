@@ -95,12 +95,13 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 3000)
     held = map_rows(
         docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
         .join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("good", "text"),
-        "good int, bins array<int>, shares array<float>", shares).toPandas()
-    good, size = held["good"].to_numpy(np.float64), 3 << _BITS
+        "good int, bins array<int>, shares array<float>", shares).toArrow().combine_chunks()
+    bins, parts = (held.column(c).combine_chunks() for c in ("bins", "shares"))
+    good, size = held.column("good").to_numpy().astype(np.float64), 3 << _BITS
     if len(set(good)) < 2:
         return QualityModel(np.zeros(size), 0.0, 40.0 if not len(good) or good[0] else -40.0)
-    rows = np.repeat(np.arange(len(held)), held["bins"].map(len))
-    columns, values = np.concatenate(held["bins"]), np.concatenate(held["shares"]).astype(np.float64)
+    rows = np.repeat(np.arange(len(held)), bins.value_lengths().to_numpy())
+    columns, values = bins.flatten().to_numpy(), parts.flatten().to_numpy().astype(np.float64)
     scale = 1 / np.sqrt(np.bincount(columns, values, minlength=size) / len(held) + 1e-5)  # rare bins vary less
     kept_out = np.arange(len(held)) % 4 == 3
     data = Sparse(rows, columns, values * scale[columns], (len(held), size))

@@ -135,7 +135,7 @@ def nearest_vectors(vectors: DataFrame, query_every: int = 20, k: int = 20, cent
     blocks = max(1, -(-queries.count() // block))
     results = []
     for number in range(blocks):
-        mine = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).select("vec_id", "vector").toPandas()
+        mine = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).select("vec_id", "vector").toArrow()
         if len(mine):
             results.append(index.mapInArrow(_search(spark, mine, books, sizes, max(least, round(share * total)), k), out))
     if not results:
@@ -147,9 +147,10 @@ def nearest_vectors(vectors: DataFrame, query_every: int = 20, k: int = 20, cent
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _search(spark, queries: pd.DataFrame, books: list[np.ndarray], sizes: np.ndarray, wanted: int, k: int):
+def _search(spark, queries: pa.Table, books: list[np.ndarray], sizes: np.ndarray, wanted: int, k: int):
     """A pass of one block of queries over the index."""
-    ids, vectors = queries["vec_id"].to_numpy(), np.stack(queries["vector"].to_numpy())
+    ids = queries.column("vec_id").to_numpy()
+    vectors = queries.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     middle = books[0].shape[1]
     near = [-(vectors[:, :middle] @ books[0].T), -(vectors[:, middle:] @ books[1].T)]  # least is nearest
     visitors: dict[int, list[int]] = {}
