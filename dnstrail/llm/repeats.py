@@ -86,17 +86,29 @@ def units(data: bytes, length: int) -> list[tuple[np.ndarray, ...]]:
 
 
 def _unit_rows(docs: DataFrame, length: int) -> DataFrame:
+    """One row per different unit of a document; ``again`` has the first starts of its further copies in there.
+
+    Text that repeats itself over and over thus stays a few rows and does not crowd the task of its anchor.
+    """
+    names = [*ROW_KEYS, "anchor", "whole", "first", "last"]
+
     def run(batches):
         for batch in batches:
-            found = [(a, b, *x) for a, b, text in zip(*(c.to_pylist() for c in batch.columns)) for x in units(text, length)]
-            if found:
-                sizes = [len(x[2]) for x in found]
-                columns = [np.repeat(np.array([x[i] for x in found]), sizes) for i in (0, 1)]
-                columns += [np.concatenate([x[i] for x in found]) for i in range(2, 6)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*ROW_KEYS, "anchor", "whole", "first", "last"])
-
-    return docs.select(*ROW_KEYS, utf8()).mapInArrow(
-        run, ", ".join(f"{c} bigint" for c in [*ROW_KEYS, "anchor", "whole", "first", "last"]))
+            columns, sizes, again = [], [], []
+            for a, b, text in zip(*(c.to_pylist() for c in batch.columns)):
+                for anchor, whole, first, last in units(text, length):
+                    order = np.argsort(whole, kind="stable")
+                    new = np.append(True, np.diff(whole[order]) != 0)
+                    at = order[new]
+                    columns.append((np.full(len(at), a), np.full(len(at), b), anchor[at], whole[at], first[at], last[at]))
+                    sizes.append(np.diff(np.append(np.flatnonzero(new), len(order))) - 1)
+                    again.append(first[order[~new]])
+            if columns:
+                ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
+                copies = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(again)))
+                yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(c)) for c in zip(*columns)), copies], [*names, "again"])
+
+    return docs.select(*ROW_KEYS, utf8()).mapInArrow(run, ", ".join(f"{c} bigint" for c in names) + ", again array<bigint>")
 
 
 def _matches(rows: DataFrame, group: list[str], keep_first: bool) -> DataFrame:
@@ -119,7 +131,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = False)
     same_anchor = Window.partitionBy("anchor")
     rows = _unit_rows(docs, length).repartition("anchor").withColumn(
         "kinds", F.min("whole").over(same_anchor) != F.max("whole").over(same_anchor))
-    found = staged(_matches(rows, ["anchor", "whole"], keep_first).filter("matched OR kinds"), "repeat-units")
+    found = staged(_matches(rows, ["anchor", "whole"], keep_first).filter("matched OR kinds OR size(again) > 0"), "repeat-units")
 
     # One unit of each kind stands for its copies; its suffixes are put in order one by one.
     edges = found.filter("kinds AND NOT earlier").groupBy(*ROW_KEYS).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
@@ -139,7 +151,10 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = False)
     single = docs.join(small(edges, size), ROW_KEYS).select(*ROW_KEYS, utf8(), "runs").mapInArrow(
         suffixes, f"{ROW_KEYS[0]} bigint, {ROW_KEYS[1]} bigint, suffix bigint, first bigint")
     single = _matches(single, ["suffix"], keep_first).filter("matched").select(*ROW_KEYS, "first", F.col("first").alias("last"))
-    starts = found.filter("matched").select(*ROW_KEYS, "first", "last").unionByName(single)
+    whole = found.filter("matched" if keep_first else "matched OR size(again) > 0").select(*ROW_KEYS, "first", "last")
+    copies = found.select(*ROW_KEYS, F.explode("again").alias("copy"), (F.col("last") - F.col("first")).alias("more"))
+    copies = copies.select(*ROW_KEYS, F.col("copy").alias("first"), (F.col("copy") + F.col("more")).alias("last"))
+    starts = whole.unionByName(copies).unionByName(single)
     covered = starts.groupBy(*ROW_KEYS).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
     return map_rows(covered, f"{ROW_KEYS[0]} bigint, {ROW_KEYS[1]} bigint, spans array<struct<start:bigint,stop:bigint>>",
                     lambda a, b, runs: zip(a, b, (_joined(r, length) for r in runs)))
