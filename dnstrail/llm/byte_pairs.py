@@ -28,7 +28,7 @@ from dnstrail.llm.common import map_rows
 #: How texts split into pieces; {L}, {N} and {S} stand for letters, numbers and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 _SPACES = r"\t-\r \x85\xa0"
-_CACHED = 400_000
+_CACHED = 200_000
 
 
 def _latin(category: str) -> str:
@@ -52,7 +52,7 @@ class Vocabulary:
         self.ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines.splitlines()) }
         self.bytes = {r: t for t, r in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}  # by both ids in one number
         self._packed = _Packed(self)
 
     def merge(self, data: bytes) -> list[int]:
@@ -72,12 +72,12 @@ class Vocabulary:
 
     def fits(self, before: int, token: int) -> bool:
         """Whether ``token`` can follow ``before`` (-1: nothing) in an encoding."""
-        known = self._fits.get((before, token))
+        known = self._fits.get(before << 32 | token)
         if known is None:
             if len(self._fits) > 4 * _CACHED:
                 self._fits.clear()
             pair = [token] if before < 0 else [before, token]
-            known = self._fits[before, token] = self.merge(b"".join(self.bytes[t] for t in pair)) == pair
+            known = self._fits[before << 32 | token] = self.merge(b"".join(self.bytes[t] for t in pair)) == pair
         return known
 
     def packed(self, text: str) -> bytes:
@@ -129,7 +129,7 @@ class PrefixTable:
         for start in range(end - 1, max(-1, end - 1 - vocabulary.longest), -1):
             token = ranks(data[start:end])
             if token is not None:
-                fits = known((last[start], token))
+                fits = known(last[start] << 32 | token)
                 if fits or fits is None and vocabulary.fits(last[start], token):
                     return token
         raise ValueError("the vocabulary lacks single bytes")

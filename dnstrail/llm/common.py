@@ -38,22 +38,22 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_rows(df: DataFrame, schema: str, work: Callable[..., Iterator[tuple]]) -> DataFrame:
-    """Map ``df`` in Arrow batches: ``work`` takes one iterator per column and yields output rows.
+def map_rows(df: DataFrame, schema: str, work: Callable[..., Iterator[tuple]], at_once: int = 256) -> DataFrame:
+    """Map ``df`` in Arrow batches: ``work`` takes one list per column and yields output rows.
 
-    ``work`` is called once per batch; only one batch of texts is held at a time.
+    ``work`` is called for ``at_once`` rows at a time, so that few texts and results exist as Python objects.
     """
     out = T._parse_datatype_string(schema)
-    names = out.fieldNames()
 
     def run(batches):
         from pyspark.sql.pandas.types import to_arrow_schema
 
         arrow = to_arrow_schema(out)
         for batch in batches:
-            rows = list(work(*(c.to_pylist() for c in batch.columns)))
-            columns = list(zip(*rows)) if rows else [()] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+            for start in range(0, batch.num_rows, at_once):
+                rows = list(work(*(c.to_pylist() for c in batch.slice(start, at_once).columns)))
+                columns = zip(*rows) if rows else [()] * len(arrow)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
     return df.mapInArrow(run, out)
 

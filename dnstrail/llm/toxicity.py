@@ -42,7 +42,7 @@ class _WordScores(dict):
 
     def __missing__(self, word: str) -> float:
         score = sum(self.weights.get(f, 0.0) for f in _features(word))
-        if len(self) < 300_000:
+        if len(self) < 100_000:
             self[word] = score
         return score
 
