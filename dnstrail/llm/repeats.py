@@ -204,5 +204,5 @@ def repeat_report(docs: DataFrame, length: int = 200, keep_first: bool = False)
             kept = _without(text, found)
             yield i, len(text), len(text) - len(kept), len(found or ()), hashlib.sha256(kept).hexdigest()
 
-    return map_rows(_with_spans(docs, length, keep_first).select("doc_id", utf8(), "spans"),
+    return map_rows(_with_spans(docs.select("doc_id", "text", "source"), length, keep_first).select("doc_id", utf8(), "spans"),
                     "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string", digest)
