@@ -20,14 +20,6 @@ def _names(domains: DataFrame) -> DataFrame:
     return domains.select(F.col("id").alias("domain_id"), "name")
 
 
-RECORD_COUNT_BY_TYPE_SQL = """
-SELECT record_type, count(*) AS total
-FROM dns_records
-GROUP BY record_type
-ORDER BY total DESC, record_type
-"""
-
-
 def record_count_by_type(records: DataFrame) -> DataFrame:
     """Answer rows per record type, largest first; absent types are not listed.
 
@@ -40,14 +32,6 @@ def record_count_by_type(records: DataFrame) -> DataFrame:
     )
 
 
-RECORDS_PER_DOMAIN_SQL = """
-SELECT d.name, count(r.id) AS record_count
-FROM domains d LEFT JOIN dns_records r ON r.domain_id = d.id
-GROUP BY d.name
-ORDER BY record_count DESC, d.name
-"""
-
-
 def _rows_per_domain(domains: DataFrame, records: DataFrame, out: str) -> DataFrame:
     per_id = records.groupBy("domain_id").agg(F.count("id").alias("_n"))
     return (
@@ -67,18 +51,6 @@ def records_per_domain(domains: DataFrame, records: DataFrame) -> DataFrame:
     return _rows_per_domain(domains, records, "record_count")
 
 
-SHARED_NAMESERVERS_SQL = """
-SELECT r.value AS nameserver,
-       count(DISTINCT d.name) AS domain_count,
-       list_sort(list(d.name)) AS domains
-FROM dns_records r JOIN domains d ON d.id = r.domain_id
-WHERE r.record_type = 'NS'
-GROUP BY r.value
-HAVING count(DISTINCT d.name) > 1
-ORDER BY domain_count DESC, nameserver
-"""
-
-
 NAMESERVER_MEMBERS_SQL = """
 SELECT r.value AS nameserver, d.name, count(*) AS rows
 FROM dns_records r JOIN domains d ON d.id = r.domain_id
@@ -133,15 +105,6 @@ def shared_nameservers(domains: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-IPV6_READINESS_SQL = """
-SELECT d.name, count(r.id) AS aaaa_count
-FROM domains d
-LEFT JOIN dns_records r ON r.domain_id = d.id AND r.record_type = 'AAAA'
-GROUP BY d.name
-ORDER BY aaaa_count DESC, d.name
-"""
-
-
 def ipv6_readiness(domains: DataFrame, records: DataFrame) -> DataFrame:
     """AAAA answer rows per registered domain, zero included: a count, not a flag."""
     return _rows_per_domain(
@@ -149,17 +112,6 @@ def ipv6_readiness(domains: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-TTL_BY_DOMAIN_SQL = """
-SELECT d.name,
-       round(avg(r.ttl)) AS avg_ttl,
-       min(r.ttl) AS min_ttl,
-       max(r.ttl) AS max_ttl
-FROM domains d JOIN dns_records r ON r.domain_id = d.id
-GROUP BY d.name
-ORDER BY avg_ttl ASC NULLS LAST, d.name
-"""
-
-
 def ttl_by_domain(domains: DataFrame, records: DataFrame) -> DataFrame:
     """Rounded mean, minimum and maximum TTL per domain that has answers.
 
@@ -185,14 +137,6 @@ def ttl_by_domain(domains: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-RESOLUTION_OUTCOMES_SQL = """
-SELECT d.name, l.status, count(*) AS attempts
-FROM resolution_log l JOIN domains d ON d.id = l.domain_id
-GROUP BY d.name, l.status
-ORDER BY d.name, l.status
-"""
-
-
 def resolution_outcomes(domains: DataFrame, log: DataFrame) -> DataFrame:
     """Lookups per registered domain and status over all runs, repeats counted."""
     per_id = log.groupBy("domain_id", "status").agg(F.count("*").alias("_n"))

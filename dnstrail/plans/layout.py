@@ -37,10 +37,11 @@ def partition_store_by_run(target: Store, log: DataFrame, records: DataFrame) ->
 
     Returns ``(table_name, id, run_id)`` for every row read back from the new
     layout, so it can be checked against the source row for row. A report on
-    one run then reads only that run's folder.
+    one run then reads only that run's folder. Rows are rebalanced by run: a
+    large run is written by several tasks, a small one into a single file.
     """
     for name, df in (("resolution_log", log), ("dns_records", records)):
-        df.repartition("run_id").write.mode("overwrite").partitionBy("run_id").parquet(target.path(name))
+        df.hint("rebalance", "run_id").write.mode("overwrite").partitionBy("run_id").parquet(target.path(name))
     back_log = target.table("resolution_log").select(F.lit("resolution_log").alias("table_name"), "id", "run_id")
     back_rec = target.table("dns_records").select(F.lit("dns_records").alias("table_name"), "id", "run_id")
     return back_log.unionByName(back_rec)
@@ -64,7 +65,7 @@ def write_deduped_records(target: Store, records: DataFrame) -> DataFrame:
     The source stays append-only; the copy is a separate table.
     """
     path = target.path("dns_records_clean")
-    dedupe_records(records).write.mode("overwrite").partitionBy("run_id").parquet(path)
+    dedupe_records(records).hint("rebalance", "run_id").write.mode("overwrite").partitionBy("run_id").parquet(path)
     return read_table(target.spark, path, schemas.DNS_RECORDS)
 
 

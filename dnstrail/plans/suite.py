@@ -1,18 +1,22 @@
 """The report suite: run the six reports, write each, and say which failed.
 
-Reports are read-only. A failing report is recorded and the rest still run;
+Reports are read-only. A failing report is recorded, its cause logged, and the rest still run;
 empty results are fine. Each report is one write action over the store, and
 its row count is read back from what was written.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from dnstrail.operators import reports
 from dnstrail.sources.store import Store
 
+_LOG = logging.getLogger(__name__)
+
 SUITE_RESULT = T.StructType(
     [
         T.StructField("report", T.StringType()),
@@ -45,5 +49,6 @@ def run_reports(store: Store, out_root: str, names=reports.REPORTS) -> DataFrame
             df.write.mode("overwrite").parquet(path)
             rows.append((name, spark.read.schema(df.schema).parquet(path).count(), False))
         except Exception:
+            _LOG.exception("report %s failed", name)
             rows.append((name, None, True))
     return spark.createDataFrame(rows, SUITE_RESULT)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from dnstrail import schemas
 from dnstrail.operators.clusters import infrastructure_clusters
+from dnstrail.operators.components import connected_components, star_links
 from dnstrail.operators.ids import assign_ids
 from dnstrail.operators.sketches import approx_distinct_values, heavy_hitter_values, ttl_quantiles
 from dnstrail.sources.store import Store
@@ -109,3 +111,23 @@ def test_clusters_match_union_find(spark):
         sizes[root] = sizes.get(root, 0) + 1
     got = {r["domain_id"]: (r["cluster_id"], r["cluster_size"]) for r in infrastructure_clusters(records).collect()}
     assert got == {d: (root, sizes[root]) for d, root in want.items()}
+
+
+@pytest.mark.parametrize("order", ["descending", "random"])
+def test_long_chains_settle(spark, order):
+    """A chain of 1,000 nodes is one component, whatever the order of its ids."""
+    nodes = list(range(1000, 0, -1))
+    if order == "random":
+        random.Random(8).shuffle(nodes)
+    links = spark.createDataFrame(list(zip(nodes, nodes[1:])), "a bigint, b bigint")
+    got = connected_components(links).collect()
+    assert len(got) == 1000 and {r["component"] for r in got} == {1}
+
+
+def test_star_links_limit_the_links_of_a_node(spark):
+    """Large groups are linked in two steps; all members stay connected."""
+    members = spark.createDataFrame([(i, "x") for i in range(500)], "node bigint, value string")
+    links = star_links(members, "node", ["value"], fan=20)
+    counts = links.filter("a <> b").groupBy("b").count().agg({"count": "max"}).first()[0]
+    assert counts < 100
+    assert {r["component"] for r in connected_components(links).collect()} == {0}
