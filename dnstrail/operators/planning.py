@@ -76,7 +76,13 @@ def due_lookups(
         F.desc("run_id"), F.desc("resolved_at"), F.desc("id")
     )
     latest = per_id.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "id")
-    ttl = records.groupBy("run_id", "domain_id", "record_type").agg(F.min("ttl").alias("min_ttl"))
+    # Only the answers of these lookups count, so older ones leave before the aggregation.
+    answered = latest.filter(F.col("status") == "ok").select("run_id", "domain_id", "record_type")
+    ttl = (
+        records.join(answered, ["run_id", "domain_id", "record_type"], "left_semi")
+        .groupBy("run_id", "domain_id", "record_type")
+        .agg(F.min("ttl").alias("min_ttl"))
+    )
     j = plan.select("name", "record_type").join(latest, ["name", "record_type"], "left").join(
         ttl, ["run_id", "domain_id", "record_type"], "left"
     )

@@ -1,14 +1,14 @@
 """Integrity and data-quality checks of the store.
 
 Parquet enforces no key or reference rule, so these return the rows that break
-them instead of rejecting writes. Reference checks first reduce the fact
-table to its distinct foreign keys, anti-join those with the parent, and only
-then go back to the fact rows for the (usually few) missing keys; the large
-table is never shuffled whole by a skewed key.
+them instead of rejecting writes. One scan per fact table checks for NULLs and
+looks up both parents. Only the search for repeated ids shuffles the facts by id.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +18,20 @@ from dnstrail.functions.status import is_error
 NULLABLE = {"runs": ("finished_at",), "dns_records": ("ttl",)}
 
 
-def _null_columns(table: str, df: DataFrame) -> DataFrame:
-    allowed = NULLABLE.get(table, ())
-    checked = [c for c in df.columns if c not in allowed]
-    flags = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in checked])
+def _broken_rows(table: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """NULL columns and missing parents of every row; ``parents`` has the ids that a column may refer to."""
+    null = [F.when(F.col(c).isNull(), F.struct(F.lit("null_column").alias("rule"), F.lit(c).alias("detail")))
+            for c in df.columns if c not in NULLABLE.get(table, ())]
+    missing = []
+    for column, ids in parents.items():
+        known = ids.select(F.col("id").alias(column)).distinct().withColumn(f"_{column}", F.lit(True))
+        df = df.join(known, column, "left")
+        rule = F.lit("missing_" + column.removesuffix("_id")).alias("rule")
+        missing.append(F.when(F.col(column).isNotNull() & F.col(f"_{column}").isNull(),
+                              F.struct(rule, F.col(column).cast("string").alias("detail"))))
     return (
-        df.select(F.col("id").cast("string").alias("row_key"), F.explode(flags).alias("detail"))
-        .filter(F.col("detail").isNotNull())
-        .select(F.lit(table).alias("table_name"), F.lit("null_column").alias("rule"), "row_key", "detail")
+        df.select(F.col("id").cast("string").alias("row_key"), F.explode(F.array_compact(F.array(*null, *missing))).alias("b"))
+        .select(F.lit(table).alias("table_name"), "b.rule", "row_key", "b.detail")
     )
 
 
@@ -44,17 +50,6 @@ def _duplicates(table: str, df: DataFrame, column: str, rule: str) -> DataFrame:
     )
 
 
-def _missing_parent(table: str, fact: DataFrame, key: str, parent_ids: DataFrame, rule: str) -> DataFrame:
-    keys = fact.select(key).filter(F.col(key).isNotNull()).distinct()
-    missing = keys.join(parent_ids.withColumnRenamed("id", key), key, "left_anti")
-    return fact.select("id", key).join(missing, key, "left_semi").select(
-        F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.col("id").cast("string").alias("row_key"),
-        F.col(key).cast("string").alias("detail"),
-    )
-
-
 INTEGRITY_AUDIT_SQL = """
 SELECT 'runs' AS table_name, 'duplicate_id' AS rule, CAST(id AS VARCHAR) AS row_key, NULL AS detail
   FROM runs WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
@@ -111,16 +106,9 @@ def integrity_audit(runs: DataFrame, domains: DataFrame, records: DataFrame, log
     tables = {"runs": runs, "domains": domains, "dns_records": records, "resolution_log": log}
     parts = [_duplicates(t, df, "id", "duplicate_id") for t, df in tables.items()]
     parts.append(_duplicates("domains", domains, "name", "duplicate_name"))
-    parts += [_null_columns(t, df) for t, df in tables.items()]
-    run_ids = runs.select("id").filter(F.col("id").isNotNull()).distinct()
-    domain_ids = domains.select("id").filter(F.col("id").isNotNull()).distinct()
-    for t in ("dns_records", "resolution_log"):
-        parts.append(_missing_parent(t, tables[t], "run_id", run_ids, "missing_run"))
-        parts.append(_missing_parent(t, tables[t], "domain_id", domain_ids, "missing_domain"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts += [_broken_rows(t, df, {}) for t, df in (("runs", runs), ("domains", domains))]
+    parts += [_broken_rows(t, tables[t], {"run_id": runs, "domain_id": domains}) for t in ("dns_records", "resolution_log")]
+    return reduce(DataFrame.unionByName, parts)
 
 
 OUT_OF_WINDOW_ROWS_SQL = """

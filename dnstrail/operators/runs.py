@@ -33,24 +33,20 @@ def run_summary(log: DataFrame, records: DataFrame) -> DataFrame:
     per_domain_type = log.groupBy("run_id", "domain_id", "record_type").agg(
         F.count("*").alias("_n"), F.count_if(is_error("status")).alias("_e")
     )
-    domains = per_domain_type.select("run_id", "domain_id").distinct().groupBy("run_id").count()
-    types = per_domain_type.select("run_id", "record_type").distinct().groupBy("run_id").count()
     totals = per_domain_type.groupBy("run_id").agg(
-        F.sum("_n").alias("lookups"), F.sum("_e").alias("errors")
+        F.count_distinct("domain_id").alias("domains"),
+        F.count_distinct("record_type").alias("record_types"),
+        F.sum("_n").alias("lookups"),
+        F.sum("_e").alias("errors"),
     )
     answers = records.groupBy("run_id").agg(F.count("*").alias("records"))
-    return (
-        totals.join(domains.withColumnRenamed("count", "domains"), "run_id")
-        .join(types.withColumnRenamed("count", "record_types"), "run_id")
-        .join(answers, "run_id", "left")
-        .select(
-            "run_id",
-            "domains",
-            "record_types",
-            "lookups",
-            F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-            "errors",
-        )
+    return totals.join(answers, "run_id", "left").select(
+        "run_id",
+        "domains",
+        "record_types",
+        "lookups",
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        "errors",
     )
 
 

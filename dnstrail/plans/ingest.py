@@ -2,20 +2,19 @@
 
 One run, in write order::
 
-    targets -> normalise, distinct -> open run (start row)
+    targets -> normalise, distinct -> open run (start row, its names)
             -> register unseen names (domains append) -> attach domain ids
             -> x record types -> resolve with retry
-            -> WRITE staged attempts for the run, read them back
-                 |-> resolution_log (one row per pair)
-                 '-> dns_records (one row per answer, answer order kept)
+            -> WRITE the staged lookups, read them back
+                 |-> dns_records (one row per answer, answer order kept)
+                 '-> resolution_log (one row per pair)
             -> close run (finish row)
 
 Staging is written before any fact is derived, so every pair is asked at most
 twice and the log and the answers come from the same responses. If anything
 fails the run stays open (``finished_at`` NULL) and the rows already written
-stay, as with the job's original store. Re-writing a run's facts replaces
-that run's partition only, so a retried load never duplicates rows. One
-writer at a time per store is assumed, as the run ids are max + 1.
+stay; the next load completes them (:mod:`dnstrail.plans.loads`). One writer
+at a time per store is assumed, as the run ids are max + 1.
 """
 
 from __future__ import annotations
@@ -26,10 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnstrail.operators.ids import assign_ids, next_id
-from dnstrail.operators.lookups import split_staged, staged_outcomes, stage_lookups
+from dnstrail.operators.lookups import stage_lookups, staged_outcomes, staged_problem
 from dnstrail.operators.planning import due_lookups
 from dnstrail.operators.targets import normalize_targets, plan_lookups
-from dnstrail.schemas import ATTEMPTS, DEFAULT_RECORD_TYPES, DOMAINS
+from dnstrail.plans.loads import finish_stopped_loads, load_facts, staged_rows
+from dnstrail.schemas import DEFAULT_RECORD_TYPES, DOMAINS
 from dnstrail.session import cut_lineage
 from dnstrail.sources.store import Store
 
@@ -60,54 +60,6 @@ def register_domains(store: Store, names: DataFrame) -> DataFrame:
     return store.table("domains")
 
 
-def _fact_rows(store: Store, attempts: DataFrame, exclude_run: int | None):
-    """Log rows and answer rows of staged lookups, with ids above the store's.
-
-    Ids continue from the largest id outside ``exclude_run``, so re-deriving
-    a run that is being replaced gives the same ids again. Rows are numbered
-    by (name, type position, answer position), the order the lookup job
-    inserts them in.
-    """
-    log_all = store.table("resolution_log")
-    rec_all = store.table("dns_records")
-    if exclude_run is not None:
-        log_all = log_all.filter(F.col("run_id") != exclude_run)
-        rec_all = rec_all.filter(F.col("run_id") != exclude_run)
-    log = assign_ids(
-        attempts.select("run_id", "domain_id", "name", "record_type", "type_pos", "status", "resolved_at"),
-        ["name", "type_pos", "domain_id"],
-        next_id(log_all),
-    ).select("id", "run_id", "domain_id", "record_type", "status", "resolved_at")
-    answers = attempts.filter(F.col("status") == "ok").select(
-        "run_id",
-        "domain_id",
-        "name",
-        "record_type",
-        "type_pos",
-        "resolved_at",
-        F.posexplode("records").alias("answer_pos", "answer"),
-    )
-    records = assign_ids(
-        answers, ["name", "type_pos", "domain_id", "answer_pos"], next_id(rec_all)
-    ).select(
-        "id",
-        "run_id",
-        "domain_id",
-        "record_type",
-        F.col("answer.value").alias("value"),
-        F.col("answer.ttl").alias("ttl"),
-        F.col("resolved_at").alias("collected_at"),
-    )
-    return log, records
-
-
-def _write_facts(store: Store, attempts: DataFrame, run_id: int) -> None:
-    """Derive the run's log and answer rows from its staged lookups and replace its partitions."""
-    log, records = _fact_rows(store, attempts, exclude_run=run_id)
-    store.replace_run("resolution_log", log, run_id)
-    store.replace_run("dns_records", records, run_id)
-
-
 def _run_outcome(attempts: DataFrame) -> DataFrame:
     return attempts.select(
         "run_id",
@@ -118,13 +70,18 @@ def _run_outcome(attempts: DataFrame) -> DataFrame:
     )
 
 
-def _stage_and_load(store: Store, run_id: int, plan: DataFrame, resolver) -> DataFrame:
+def _look_up_and_load(store: Store, run_id: int, plan: DataFrame, resolver) -> DataFrame:
     staged = stage_lookups(plan, resolver).withColumn("run_id", F.lit(run_id).cast("bigint"))
-    store.replace_run("attempts", staged.select(*ATTEMPTS.fieldNames()), run_id)
-    attempts = store.table("attempts").filter(F.col("run_id") == run_id)
-    _write_facts(store, attempts, run_id)
-    store.close_run(run_id)
-    return _run_outcome(attempts)
+    load = load_facts(store, staged.withColumn("reason", F.lit(None).cast("string")))
+    store.close_runs([run_id])
+    return _run_outcome(staged_rows(store, load.number))
+
+
+def _open_run(store: Store, names: DataFrame) -> int:
+    """Open a run and save the names it sets out to look up."""
+    run_id = store.open_run()
+    store.append("run_targets", names.select(F.lit(run_id).cast("bigint").alias("run_id"), "name"))
+    return run_id
 
 
 def ingest_run(
@@ -139,11 +96,11 @@ def ingest_run(
     0 unless ``ok``). The run id is the largest run id plus one.
     """
     names = normalize_targets(targets)
-    run_id = store.open_run()
+    run_id = _open_run(store, names)
     domains = register_domains(store, names)
     with_ids = names.join(domains.select(F.col("id").alias("domain_id"), "name"), "name")
     plan = plan_lookups(with_ids, record_types)
-    return _stage_and_load(store, run_id, plan, resolver)
+    return _look_up_and_load(store, run_id, plan, resolver)
 
 
 def incremental_ingest(
@@ -165,11 +122,11 @@ def incremental_ingest(
     due = cut_lineage(
         due_lookups(full, store.table("domains"), store.table("resolution_log"), store.table("dns_records"), as_of)
     )
-    run_id = store.open_run()
+    run_id = _open_run(store, names)
     domains = register_domains(store, names)
     ids = domains.select(F.col("id").alias("domain_id"), "name")
     plan = full.join(due, ["name", "record_type"], "left_semi").join(ids, "name")
-    out = _stage_and_load(store, run_id, plan, resolver)
+    out = _look_up_and_load(store, run_id, plan, resolver)
     return out.join(due, ["name", "record_type"])
 
 
@@ -184,24 +141,19 @@ def latest_open_run(store: Store) -> int:
 
 
 def run_domains(store: Store, run_id: int) -> DataFrame:
-    """The domain list a run was meant to cover.
+    """The registered domains a run was meant to cover.
 
-    Runs do not record their target list, so it is taken as the domains the
-    last finished run before it looked up, plus any the run itself logged.
+    These are the names saved when the run opened. For a run without saved names they are the domains that the last
+    finished run before it looked up, and those it logged itself.
     """
-    log = store.table("resolution_log")
-    before = (
-        store.runs()
-        .filter((F.col("id") < run_id) & F.col("finished_at").isNotNull())
-        .agg(F.max("id"))
-        .first()[0]
-    )
-    wanted = F.col("run_id") == run_id
-    if before is not None:
-        wanted = wanted | (F.col("run_id") == before)
-    ids = log.filter(wanted).select("domain_id").distinct()
     domains = store.table("domains").select(F.col("id").alias("domain_id"), "name")
-    return domains.join(ids, "domain_id", "left_semi")
+    saved = store.table("run_targets").filter(F.col("run_id") == run_id)
+    if saved.limit(1).count():
+        return domains.join(saved, "name", "left_semi")
+    earlier = store.runs().filter((F.col("id") < run_id) & F.col("finished_at").isNotNull())
+    before = earlier.agg(F.max("id")).first()[0]
+    wanted = F.col("run_id").isin([r for r in (run_id, before) if r is not None])
+    return domains.join(store.table("resolution_log").filter(wanted), "domain_id", "left_semi")
 
 
 def resume_partial_run(
@@ -209,55 +161,27 @@ def resume_partial_run(
 ) -> DataFrame:
     """Finish an unfinished run: look up only the pairs it never logged, then close it.
 
-    The run's own rows stay as they are. The missing pairs of its domain list
-    (:func:`run_domains`) are staged, their log and answer rows appended to
-    the run's partition, and the run is closed. Returns the resumed pairs.
+    The run's own rows stay as they are. If a resume stops half-way, the next one first completes what had been
+    staged, and looks up only what is still missing. Returns the pairs looked up by this call.
     """
-    done = store.runs().filter((F.col("id") == run_id) & F.col("finished_at").isNotNull())
-    if done.limit(1).count():
+    if store.runs().filter((F.col("id") == run_id) & F.col("finished_at").isNotNull()).limit(1).count():
         raise ValueError(f"run {run_id} is already finished")
+    finish_stopped_loads(store)
     logged = store.table("resolution_log").filter(F.col("run_id") == run_id).select("domain_id", "record_type")
     plan = plan_lookups(run_domains(store, run_id), record_types).join(
         logged, ["domain_id", "record_type"], "left_anti"
     )
-    staged = stage_lookups(plan, resolver).withColumn("run_id", F.lit(run_id).cast("bigint"))
-    resumed = Store(store.spark, store.path("resumed_attempts"))
-    resumed.replace_run("attempts", staged.select(*ATTEMPTS.fieldNames()), run_id)
-    attempts = resumed.table("attempts").filter(F.col("run_id") == run_id)
-    log, records = _fact_rows(store, attempts, exclude_run=None)
-    store.append("resolution_log", log)
-    store.append("dns_records", records)
-    store.close_run(run_id)
-    return _run_outcome(attempts)
+    return _look_up_and_load(store, run_id, plan, resolver)
 
 
 def load_staged_run(store: Store, attempts: DataFrame) -> DataFrame:
     """Load staged lookups of interrupted runs: validate, deduplicate, quarantine, append, close.
 
-    Exact copies count once. Invalid rows (unknown or NULL status, ``ok``
-    without answers, answers without ``ok``) go to ``quarantine/attempts``
-    with a reason. Each run's log and answers replace that run's partition,
-    so loading the same staging again, or after a crash part-way, leaves the
-    same rows. Runs are closed after both writes. Returns one row per valid
-    staged lookup with its status and answer count.
+    Exact copies count once. Invalid rows (unknown or NULL status, ``ok`` without answers, answers without ``ok``) go
+    to ``quarantine/attempts`` with a reason. A run may come in several parts: each adds the lookups that the run has
+    not logged yet, so loading a staging again, or after a stop half-way, leaves the same rows. Runs are closed after
+    all writes. Returns one row per valid staged lookup with its status and answer count.
     """
-    valid, invalid = split_staged(attempts)
-    invalid.write.mode("overwrite").parquet(store.path("quarantine/attempts"))
-    run_ids = sorted(r["run_id"] for r in valid.select("run_id").distinct().collect())
-    staged = Store(store.spark, store.path("loaded_attempts"))
-    staged.copy_from(_Frame(valid), ["attempts"])
-    loaded = staged.table("attempts")
-    for run_id in run_ids:
-        _write_facts(store, loaded.filter(F.col("run_id") == run_id), run_id)
-        store.close_run(run_id)
-    return staged_outcomes(loaded)
-
-
-class _Frame:
-    """A single DataFrame posing as a store table, for :meth:`Store.copy_from`."""
-
-    def __init__(self, df: DataFrame):
-        self.df = df
-
-    def table(self, name: str) -> DataFrame:
-        return self.df
+    load = load_facts(store, attempts.dropDuplicates().withColumn("reason", staged_problem()))
+    store.close_runs(load.runs)
+    return staged_outcomes(staged_rows(store, load.number).filter("reason IS NULL"))

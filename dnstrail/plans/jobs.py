@@ -24,6 +24,7 @@ from dnstrail.streaming import alerts, loader, monitors
 SNAPSHOT_RUN = 19
 MAX_AVG_TTL = 300
 AS_OF = planning.DEFAULT_AS_OF
+MAX_FILES = 1000  # of one micro-batch of a loading stream
 
 
 def _store(spark: SparkSession, root: str) -> Store:
@@ -375,7 +376,7 @@ def stream_stopped_resolving(spark: SparkSession, root: str) -> DataFrame:
 def stream_load_attempts(spark: SparkSession, root: str) -> DataFrame:
     sink, ckpt = _stream_dirs(spark, "stream-load")
     store = _store(spark, root)
-    return loader.run_loader(table_stream(spark, root, "attempts"), store, Store(spark, sink), ckpt)
+    return loader.run_loader(table_stream(spark, root, "attempts", MAX_FILES), store, Store(spark, sink), ckpt)
 
 
 def infrastructure_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -85,6 +85,9 @@ ATTEMPTS = T.StructType(
 # Raw domain list as users submit it.
 TARGETS = T.StructType([T.StructField("domain", T.StringType())])
 
+# The normalised names a run set out to look up, saved when it opens.
+RUN_TARGETS = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("name", T.StringType())])
+
 # A scripted resolver: the answer given to the k-th call for (name, type).
 LOOKUP_RESPONSES = T.StructType(
     [
@@ -116,6 +119,7 @@ TABLES: dict[str, T.StructType] = {
     "resolution_log": RESOLUTION_LOG,
     "attempts": ATTEMPTS,
     "targets": TARGETS,
+    "run_targets": RUN_TARGETS,
     "lookup_responses": LOOKUP_RESPONSES,
 }
 

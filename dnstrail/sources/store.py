@@ -5,10 +5,12 @@ Layout below one root folder:
 * ``domains/`` and ``run_starts/``: dimension rows, appended.
 * ``run_finishes/``: one ``(id, finished_at)`` row per closed run. Parquet
   has no in-place update, so closing a run is an append and ``runs`` is the
-  start rows left-joined to the finish rows.
+  start rows merged with the finish rows.
 * ``dns_records/``, ``resolution_log/`` and ``attempts/``: facts and staged
   lookups, partitioned by ``run_id`` so that one run's files can be read,
   replaced or pruned on their own.
+* ``run_targets/``: the names each run set out to look up, appended.
+* ``loads/`` and ``staged/``: the state of loads into the fact tables.
 
 A table may also be a single ``<name>.parquet`` file, as in an exported
 snapshot. Every read passes the declared schema; a missing table reads as an
@@ -21,6 +23,9 @@ runs can so be recorded next to an existing history without copying it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +54,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*schema.fieldNames())
 
 
+def _union(tables: list[DataFrame]) -> DataFrame | None:
+    return reduce(DataFrame.unionByName, tables) if tables else None
+
+
 class Store:
     """Typed access to the tables below ``root``."""
 
@@ -67,37 +76,41 @@ class Store:
                 return df
         return None
 
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        parts = [] if self.base is None else [self.base._read(name, schema)]
+    def _found(self, name: str, schema: T.StructType) -> list[DataFrame]:
+        """The named table of each layer that has it, the base first."""
         own = self._own(name, schema)
-        if own is not None:
-            parts.append(own)
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return ([] if self.base is None else self.base._found(name, schema)) + ([] if own is None else [own])
+
+    def read(self, name: str, schema: T.StructType) -> DataFrame:
+        """All layers' rows of a table with the given schema; empty if no layer has it."""
+        return _union(self._found(name, schema)) or self.spark.createDataFrame([], schema)
 
     def table(self, name: str) -> DataFrame:
         """The named table with its declared schema; ``runs`` includes closures."""
         if name == "runs":
             return self.runs()
-        return self._read(name, schemas.TABLES[name])
+        return self.read(name, schemas.TABLES[name])
 
     def runs(self) -> DataFrame:
-        starts = self._read("runs", schemas.RUNS).unionByName(
-            self._read("run_starts", schemas.RUNS)
-        )
-        finishes = (
-            self._read("run_finishes", RUN_FINISHES)
+        """Runs with their finish times.
+
+        Without closures these are the stored rows as they are. Otherwise rows of one id become one. Tables that are
+        missing take no part, so Spark knows how small the result is and can broadcast it.
+        """
+        starts = _union(self._found("runs", schemas.RUNS) + self._found("run_starts", schemas.RUNS))
+        finishes = _union(self._found("run_finishes", RUN_FINISHES))
+        if starts is None:
+            return self.spark.createDataFrame([], schemas.RUNS)
+        if finishes is None:
+            return starts
+        closures = finishes.select("id", F.lit(None).cast("timestamp").alias("started_at"), "finished_at", F.lit(False).alias("_start"))
+        return (
+            starts.withColumn("_start", F.lit(True))
+            .unionByName(closures)
             .groupBy("id")
-            .agg(F.max("finished_at").alias("closed_at"))
-        )
-        return starts.join(finishes, "id", "left").select(
-            "id",
-            "started_at",
-            F.coalesce("finished_at", "closed_at").alias("finished_at"),
+            .agg(F.min("started_at").alias("started_at"), F.max("finished_at").alias("finished_at"), F.max("_start").alias("_start"))
+            .filter("_start")
+            .drop("_start")
         )
 
     # -- writes -----------------------------------------------------------------
@@ -132,16 +145,13 @@ class Store:
         self.append("run_starts", row)
         return run_id
 
-    def close_run(self, run_id: int) -> None:
-        """Record the finish time of a run; a run already closed keeps its time."""
-        closed = self.runs().filter((F.col("id") == int(run_id)) & F.col("finished_at").isNotNull())
-        if closed.limit(1).count():
-            return
-        row = self.spark.range(1).select(
-            F.lit(int(run_id)).cast("bigint").alias("id"),
-            F.current_timestamp().alias("finished_at"),
-        )
-        self.append("run_finishes", row)
+    def close_runs(self, run_ids: Iterable[int]) -> None:
+        """Record the finish time of runs; a run already closed keeps its time."""
+        open_runs = self.runs().filter(F.col("id").isin(list(run_ids)) & F.col("finished_at").isNull())
+        ids = [r["id"] for r in open_runs.select("id").distinct().collect()]
+        if ids:
+            rows = self.spark.createDataFrame([(i,) for i in ids], "id bigint").coalesce(1)
+            self.append("run_finishes", rows.withColumn("finished_at", F.current_timestamp()))
 
     def copy_from(self, source: "Store", names) -> None:
         """Copy tables from another store, e.g. to start from an exported snapshot."""

@@ -1,90 +1,36 @@
 """Stop-resolving alerts raised as log rows stream in.
 
-State is kept per domain with ``applyInPandasWithState``: the runs it was
-logged in and whether each had an ``ok`` lookup. Whenever new rows for a
-domain arrive, its whole alert list is recomputed from that state and
-emitted, so an alert that later rows disprove (an ``ok`` arriving late for
-the next run) disappears from the domain's next emission. A domain's state
-holds one entry per run, so it grows with the history's length, not with the
-number of domains.
+The stream keeps one flag per (domain, run): whether any lookup was ``ok``. Alerts
+are derived from the current flags when they are read, so a late ``ok`` that
+disproves an alert removes it.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from dnstrail.streaming.sinks import batch_writer, latest_by_key, read_changelog, run_to_end
 
-# The functions below run in executor Python workers; ship them by value so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from dnstrail.operators.history import domain_run_ok, stopped_from_flags
+from dnstrail.streaming import monitors
+from dnstrail.streaming.sinks import run_to_end
 
-ALERTS = T.StructType(
+FLAGS = T.StructType(
     [
         T.StructField("domain_id", T.LongType()),
-        T.StructField("last_ok_runs", T.ArrayType(T.LongType())),
-        T.StructField("next_runs", T.ArrayType(T.LongType())),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("ok", T.BooleanType()),
     ]
 )
 
-_STATE = "runs array<bigint>, oks array<boolean>"
-
-
-def _track(key, batches, state):
-    flags: dict[int, bool] = {}
-    if state.exists:
-        runs, oks = state.get
-        flags = dict(zip((int(r) for r in runs), (bool(o) for o in oks)))
-    for pdf in batches:
-        for run, ok in zip(pdf["run_id"], pdf["ok"]):
-            flags[int(run)] = flags.get(int(run), False) or bool(ok)
-    order = sorted(flags)
-    state.update((order, [flags[r] for r in order]))
-    pairs = [(a, b) for a, b in zip(order, order[1:]) if flags[a] and not flags[b]]
-    yield pd.DataFrame(
-        {
-            "domain_id": [int(key[0])],
-            "last_ok_runs": [[a for a, _ in pairs]],
-            "next_runs": [[b for _, b in pairs]],
-        }
-    )
-
-
-def stopped_resolving_alerts(log_stream: DataFrame) -> DataFrame:
-    """The current alert list of every domain with new log rows in a micro-batch."""
-    flags = log_stream.select(
-        "domain_id", "run_id", F.coalesce(F.col("status") == "ok", F.lit(False)).alias("ok")
-    )
-    return flags.groupBy("domain_id").applyInPandasWithState(
-        _track, ALERTS, _STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
 
 def start(log_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    writer = (
-        stopped_resolving_alerts(log_stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(sink))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Start following a log stream; its flags go to a changelog at ``sink``."""
+    return monitors.start(domain_run_ok(log_stream), sink, checkpoint, available_now)
 
 
 def current_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    """Alerts standing now: each domain's latest emitted list, one row per alert."""
-    latest = latest_by_key(read_changelog(spark, sink, ALERTS), ["domain_id"])
-    return latest.select(
-        "domain_id", F.explode(F.arrays_zip("last_ok_runs", "next_runs")).alias("a")
-    ).select("domain_id", F.col("a.last_ok_runs").alias("last_ok_run"), F.col("a.next_runs").alias("next_run"))
+    """Alerts standing now: domains with an ``ok`` run followed by a run without one."""
+    return stopped_from_flags(monitors.current(spark, sink, FLAGS, ["domain_id", "run_id"]))
 
 
 def run_alerts(log_stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:

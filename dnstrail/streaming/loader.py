@@ -2,108 +2,45 @@
 
 Staged rows arrive as a stream in any batching. Copies are dropped with
 streaming deduplication on the lookup key, whose state survives restarts in
-the checkpoint, so a copy is dropped however far apart the two arrive. Each
-micro-batch is then validated; invalid rows go to a quarantine table, and the
-valid ones become log and answer rows. All three are written to per-batch
-folders that a replayed batch overwrites, so a restart neither loses nor
-repeats rows.
+the checkpoint, so a copy is dropped however far apart the two arrive. An
+invalid row does not stand in the way of a valid one for the same lookup.
 
-Ids continue from the store's largest id at the first start (kept in the
-checkpoint folder) and give each batch its own range of 2^32 ids.
+Each micro-batch is one load (:mod:`dnstrail.plans.loads`) under its batch's name:
+written once, then validated and appended from there. A replayed batch is
+recognised, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from dnstrail import schemas
-from dnstrail.operators.ids import assign_ids, next_id
-from dnstrail.operators.lookups import split_staged
-from dnstrail.sources.store import Store, read_table
-from dnstrail.streaming.sinks import read_changelog, run_to_end
-
-BATCH_ID_SPAN = 1 << 32
-
-QUARANTINE = T.StructType(schemas.ATTEMPTS.fields + [T.StructField("reason", T.StringType())])
-
-LOADED = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("domain_id", T.LongType()),
-        T.StructField("record_type", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("answers", T.LongType()),
-    ]
-)
-
-_BASES = T.StructType([T.StructField("log_base", T.LongType()), T.StructField("record_base", T.LongType())])
-
-
-def _id_bases(store: Store, checkpoint: str) -> tuple[int, int]:
-    path = f"{checkpoint.rstrip('/')}/id_bases"
-    kept = read_table(store.spark, path, _BASES)
-    if kept is not None:
-        row = kept.first()
-        if row is not None:
-            return int(row["log_base"]), int(row["record_base"])
-    bases = (next_id(store.table("resolution_log")), next_id(store.table("dns_records")))
-    store.spark.createDataFrame([bases], _BASES).write.mode("overwrite").parquet(path)
-    return bases
-
-
-def _load_batch(sink: Store, bases: tuple[int, int]):
-    def load(df: DataFrame, batch_id: int) -> None:
-        part = f"batch_id={int(batch_id)}"
-        valid, invalid = split_staged(df)
-        invalid.write.mode("overwrite").parquet(sink.path(f"quarantine/{part}"))
-        offset = int(batch_id) * BATCH_ID_SPAN
-        log = assign_ids(
-            valid.select("run_id", "domain_id", "name", "record_type", "type_pos", "status", "resolved_at"),
-            ["run_id", "name", "type_pos", "domain_id"],
-            bases[0] + offset,
-        ).select(*schemas.RESOLUTION_LOG.fieldNames())
-        log.write.mode("overwrite").parquet(sink.path(f"resolution_log/{part}"))
-        answers = valid.filter(F.col("status") == "ok").select(
-            "run_id", "domain_id", "name", "record_type", "type_pos", "resolved_at",
-            F.posexplode("records").alias("answer_pos", "answer"),
-        )
-        records = assign_ids(
-            answers, ["run_id", "name", "type_pos", "domain_id", "answer_pos"], bases[1] + offset
-        ).select(
-            "id", "run_id", "domain_id", "record_type",
-            F.col("answer.value").alias("value"), F.col("answer.ttl").alias("ttl"),
-            F.col("resolved_at").alias("collected_at"),
-        )
-        records.write.mode("overwrite").parquet(sink.path(f"dns_records/{part}"))
-
-    return load
+from dnstrail.operators.lookups import staged_problem
+from dnstrail.plans.loads import PAIR, load_facts
+from dnstrail.sources.store import Store
+from dnstrail.streaming.sinks import run_to_end
 
 
 def start(attempts_stream: DataFrame, store: Store, sink: Store, checkpoint: str, available_now: bool = True):
-    """Start loading a stream of staged rows into ``sink``'s per-batch tables."""
-    bases = _id_bases(store, checkpoint)
-    deduped = attempts_stream.dropDuplicates(["run_id", "domain_id", "record_type"])
-    writer = deduped.writeStream.option("checkpointLocation", f"{checkpoint.rstrip('/')}/query").foreachBatch(
-        _load_batch(sink, bases)
+    """Start loading a stream of staged rows into ``sink``, with ids above those of ``store``."""
+    target = Store(store.spark, sink.root, base=store)
+    checked = attempts_stream.withColumn("reason", staged_problem()).dropDuplicates([*PAIR, "reason"])
+    writer = checked.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, number: load_facts(target, batch, f"{checkpoint}#{number}") and None
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def loaded(spark: SparkSession, sink: Store) -> DataFrame:
+def loaded(sink: Store) -> DataFrame:
     """One row per loaded lookup with its status and the answer rows written for it."""
-    log = read_changelog(spark, sink.path("resolution_log"), schemas.RESOLUTION_LOG)
-    recs = read_changelog(spark, sink.path("dns_records"), schemas.DNS_RECORDS)
-    counts = recs.groupBy("run_id", "domain_id", "record_type").agg(F.count("*").alias("answers"))
-    return log.join(counts, ["run_id", "domain_id", "record_type"], "left").select(
-        "run_id", "domain_id", "record_type", "status",
-        F.coalesce("answers", F.lit(0)).cast("bigint").alias("answers"),
+    counts = sink.table("dns_records").groupBy(*PAIR).agg(F.count("*").alias("answers"))
+    return sink.table("resolution_log").join(counts, PAIR, "left").select(
+        *PAIR, "status", F.coalesce("answers", F.lit(0)).cast("bigint").alias("answers")
     )
 
 
 def run_loader(attempts_stream: DataFrame, store: Store, sink: Store, checkpoint: str) -> DataFrame:
     run_to_end(start(attempts_stream, store, sink, checkpoint))
-    return loaded(attempts_stream.sparkSession, sink)
+    return loaded(sink)
