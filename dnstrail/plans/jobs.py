@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnstrail.operators import clusters, history, models, infra, planning, quality, reports, runs, sketches, targets
+from dnstrail import schemas
+from dnstrail.operators import clusters, features, history, models, infra, planning, quality, reports, runs, sketches, targets
 from dnstrail.operators.lookups import flatten_answers as _flatten_answers
 from dnstrail.operators.lookups import stage_lookups as _stage_lookups
-from dnstrail.plans import ingest, layout, suite
+from dnstrail.plans import ingest, layout, merge, suite
 from dnstrail.session import scratch_path
 from dnstrail.sources.resolvers import ScriptedResolver
 from dnstrail.sources.store import Store
@@ -383,6 +384,27 @@ def infrastructure_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.infrastructure_clusters(_t(spark, root, "dns_records"))
 
 
+def merge_stores(spark: SparkSession, root: str) -> DataFrame:
+    """The ``watch_*`` tables, a second site's store, merged into the main one."""
+    layer = _layer(spark, root, "merge")
+    second = {"runs": "watch_runs", "domains": "watch_domains", "dns_records": "watch_records", "resolution_log": "watch_log"}
+    return merge.merge_store(layer, "watch", {t: layer.read(name, schemas.TABLES[t]) for t, name in second.items()})
+
+
+# Reports of the packaged SQL suite. Two are wrong on purpose: they show how a failure is reported.
+SQL_REPORTS = [
+    ("types", "SELECT record_type, count(*) AS total FROM dns_records GROUP BY record_type"),
+    ("open_runs", "SELECT id FROM runs WHERE finished_at IS NULL"),
+    ("broken", "SELECT no_such_column FROM domains"),
+    ("drop", "DROP VIEW domains"),
+    ("names", "SELECT name FROM domains"),
+]
+
+
+def sql_reports(spark: SparkSession, root: str, queries=SQL_REPORTS) -> DataFrame:
+    return suite.run_sql_reports(_store(spark, root), scratch_path(spark, "sql-reports"), queries)
+
+
 # -- models ------------------------------------------------------------------------
 
 
@@ -392,3 +414,8 @@ def stop_resolving_model(spark: SparkSession, root: str) -> DataFrame:
 
 def domain_similarity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return models.domain_similarity_clusters(*_t(spark, root, "resolution_log", "dns_records"))
+
+
+def domain_run_features(spark: SparkSession, root: str) -> DataFrame:
+    found = features.domain_run_features(*_t(spark, root, "resolution_log", "dns_records"))
+    return layout.write_features(_layer(spark, root, "features"), found)

@@ -79,3 +79,10 @@ def quarantine_targets(target: Store, targets: DataFrame) -> tuple[DataFrame, Da
     classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(path)
     valid = classified.filter(F.col("reason").isNull()).select(F.col("raw").alias("domain"))
     return valid, read_table(target.spark, path, QUARANTINED_TARGETS)
+
+
+def write_features(target: Store, features: DataFrame) -> DataFrame:
+    """Write the feature table of domains and runs, by run, and return it as read back."""
+    path = target.path("domain_run_features")
+    features.hint("rebalance", "run_id").write.mode("overwrite").partitionBy("run_id").parquet(path)
+    return target.spark.read.schema(features.schema).parquet(path).select(*features.columns)

@@ -11,7 +11,8 @@ not appended again. Pairs that a run has already logged are left out, so a
 staging may be loaded twice, or overlap with earlier ones.
 
 Ids continue from the last finished load. Only the first load of a store reads the id
-columns, so once a store has loads, facts should reach it through loads alone.
+columns, so once a store has loads, whoever appends facts by other means has to call
+:func:`enter_rows` afterwards.
 ``loads`` has two small rows per load.
 """
 
@@ -61,6 +62,21 @@ def _enter(store: Store, load: Load, finished: bool) -> None:
     store.append("loads", store.spark.createDataFrame([row], LOADS).coalesce(1))
 
 
+def next_fact_ids(store: Store) -> tuple[int, int]:
+    """The next free ids of the log and of the answers: those the last load left, or one more than the largest stored."""
+    last = store.read("loads", LOADS).agg(F.max("next_log_id"), F.max("next_record_id")).first()
+    if last[0] is not None:
+        return last[0], last[1]
+    return next_id(store.table("resolution_log")), next_id(store.table("dns_records"))
+
+
+def enter_rows(store: Store) -> None:
+    """Let later loads start above all stored rows, after facts were appended by other means."""
+    number = store.read("loads", LOADS).agg(F.max("load")).first()[0] or 0
+    ids = next_id(store.table("resolution_log")), next_id(store.table("dns_records"))
+    _enter(store, Load(number + 1, [], *ids), finished=True)
+
+
 def staged_rows(store: Store, number: int) -> DataFrame:
     """The lookups staged for a load, with a ``reason`` where one cannot be loaded."""
     return store.read("staged", STAGED_LOAD).filter(F.col("load") == number).drop("load")
@@ -134,10 +150,7 @@ def load_facts(store: Store, checked: DataFrame, batch: str | None = None) -> Lo
     number = max((r["load"] for r in before), default=0) + 1
     checked.select(*ATTEMPTS.fieldNames(), "reason").write.mode("overwrite").parquet(store.path(f"staged/load={number}"))
     runs = [r["run_id"] for r in staged_rows(store, number).filter("reason IS NULL").select("run_id").distinct().collect()]
-    if before:
-        log_id, record_id = (max(r[c] for r in before) for c in ("next_log_id", "next_record_id"))
-    else:
-        log_id, record_id = next_id(store.table("resolution_log")), next_id(store.table("dns_records"))
+    log_id, record_id = next_fact_ids(store)
     load = Load(number, sorted(r for r in runs if r is not None), log_id, record_id, batch)
     _enter(store, load, finished=False)
     _finish(store, load, again=False)
