@@ -89,23 +89,27 @@ def _lookup_batches(make_client, retry_on, retry_wait):
 
     def run(batches):
         client = make_client()
+
+        def look_up(name, record_type):
+            return client.lookup(name, record_type), pd.Timestamp.now(tz="UTC")
+
         for pdf in batches:
-            results = [client.lookup(n, t) for n, t in zip(pdf["name"], pdf["record_type"])]
+            results, times = map(list, zip(*map(look_up, pdf["name"], pdf["record_type"]))) if len(pdf) else ([], [])
             calls = [1] * len(results)
             retry = [i for i, (status, _) in enumerate(results) if status in retry_on]
             if retry:
                 if retry_wait:
                     time.sleep(retry_wait)
                 for i in retry:
-                    results[i] = client.lookup(pdf["name"].iat[i], pdf["record_type"].iat[i])
+                    results[i], times[i] = look_up(pdf["name"].iat[i], pdf["record_type"].iat[i])
                     calls[i] = 2
             out = pdf.copy()
             out["status"] = [s for s, _ in results]
             out["records"] = [
                 [{"value": v, "ttl": t} for v, t in recs] if s == "ok" else [] for s, recs in results
             ]
-            out["calls"] = pd.Series(calls, dtype="int32")
-            out["resolved_at"] = pd.Timestamp.now(tz="UTC")
+            out["calls"] = pd.Series(calls, index=out.index, dtype="int32")
+            out["resolved_at"] = pd.Series(times, index=out.index, dtype="datetime64[us, UTC]")
             yield out
 
     return run
@@ -117,10 +121,10 @@ class ClientResolver:
     ``make_client`` is called once per task and must return an object with
     ``lookup(name, record_type) -> (status, [(value, ttl), ...])``. Failed
     lookups of a batch are retried after one shared wait of ``retry_wait``
-    seconds. ``partitions`` sets how many lookups run at once across the
-    cluster: the cost is waiting on nameservers, not bytes, so spread the
-    plan wider than its size alone would suggest, within what the
-    nameservers tolerate.
+    seconds; each lookup is stamped with the time of its last answer.
+    ``partitions`` sets the number of tasks, one for each core by default: the
+    cost is waiting on nameservers, not bytes, so the plan is spread wider than
+    its size alone would suggest.
     """
 
     def __init__(
@@ -138,8 +142,7 @@ class ClientResolver:
     def resolve(self, plan: DataFrame) -> DataFrame:
         extra = [c for c in plan.columns if c not in ("name", "record_type", "type_pos")]
         src = plan.select(*extra, "name", "record_type", "type_pos")
-        if self.partitions:
-            src = src.repartition(self.partitions)
+        src = src.repartition(self.partitions or plan.sparkSession.sparkContext.defaultParallelism)
         schema = T.StructType(list(src.schema.fields) + list(STAGED.fields[3:]))
         return src.mapInPandas(_lookup_batches(self.make_client, self.retry_on, self.retry_wait), schema)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import time
 
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -115,3 +116,21 @@ def test_split_staged_reasons(spark):
     reasons = dict((r.domain_id, r.reason) for r in invalid.select("domain_id", "reason").collect())
     assert reasons == {2: "ok_without_records", 3: "unknown_status", 4: "null_status", 5: "records_without_ok"}
     assert invalid.filter(F.col("reason").isNull()).count() == 0
+
+
+class SlowClient:
+    """A made-up client that takes a while for each answer."""
+
+    def lookup(self, name, record_type):
+        time.sleep(0.02)
+        return "noanswer", []
+
+
+def test_client_lookups_are_spread_and_stamped_one_by_one(spark):
+    plan = spark.range(12).selectExpr("concat('n', id, '.test') AS name", "'A' AS record_type", "0 AS type_pos").coalesce(1)
+    found = ClientResolver(SlowClient, retry_wait=0).resolve(plan)
+    rows = found.selectExpr("resolved_at", "spark_partition_id() AS task").collect()
+    assert len({r.task for r in rows}) > 1
+    for task in {r.task for r in rows}:
+        times = [r.resolved_at for r in rows if r.task == task]
+        assert len(set(times)) == len(times)
