@@ -88,13 +88,32 @@ def balanced_ranges(rows: DataFrame, ranges: int, sample: int) -> tuple[DataFram
     return placed, [(r["range"], r["size"], r["rows"]) for r in loads]
 
 
-def shard_documents(docs: DataFrame, shards: int = 16, ranges: int = 256, sample: int = 20_000) -> DataFrame:
+def _rejoin(ranked: DataFrame, cut: list[int], limit: float, starts: dict[int, int]) -> dict[int, int]:
+    """Shards for the texts in ``cut``, whose copies a shard boundary divides, if these hold at most ``limit`` bytes.
+
+    The shard with more of the bytes gets them all; ``starts``, the first rank of each shard, is moved accordingly.
+    """
+    parts: dict[int, dict[int, tuple[int, int]]] = {}
+    for r in ranked.filter(F.col("key").isin(cut)).groupBy("key", "shard").agg(
+            F.sum("size").alias("size"), F.count("*").alias("rows")).collect():
+        parts.setdefault(r["key"], {})[r["shard"]] = r["size"], r["rows"]
+    homes = {}
+    for key, held in parts.items():
+        if len(held) == 2 and sum(size for size, _ in held.values()) <= limit:
+            low, high = sorted(held)
+            homes[key] = low if held[low][0] >= held[high][0] else high
+            starts[high] += held[high][1] if homes[key] == low else -held[low][1]
+    return homes
+
+
+def shard_documents(docs: DataFrame, shards: int = 16, ranges: int = 256, sample: int = 20_000,
+                    whole_up_to: float = 0.1) -> DataFrame:
     """Assign every row of ``docs`` (doc_id, text) to one of ``shards`` shards of near-equal bytes.
 
     A row's size is its UTF-8 length plus one, so empty and null texts count as one byte. Returns doc_id, size,
     text_crc32, law ('bytes'), shard, slot (gapless from 0 in each shard) and grown_shard (always null: this law gives
-    no promise about adding shards). Equal texts share a shard unless a shard boundary falls between them. Repeated
-    rows each get a slot. Other columns of ``docs`` are ignored; an empty table gives an empty result.
+    no promise about adding shards). Equal texts share a shard, unless a boundary falls between them and they hold more
+    than ``whole_up_to`` of a shard's bytes: evenness then comes first. Repeated rows each get a slot. Other columns of ``docs`` are ignored; an empty table gives an empty result.
     """
     slim = staged(docs.select(
         "doc_id",
@@ -119,7 +138,13 @@ def shard_documents(docs: DataFrame, shards: int = 16, ranges: int = 256, sample
         "shard",
         F.least(F.lit(shards - 1), F.floor((F.col("end") - F.col("size") / 2) * shards / total)).cast("int"),
     )
-    starts = dict(ranked.groupBy("shard").agg(F.min("rank")).collect())
+    edges = {r["shard"]: r for r in ranked.groupBy("shard").agg(
+        F.min(F.struct("rank", "key")).alias("first"), F.max(F.struct("rank", "key")).alias("last")).collect()}
+    starts = {s: r["first"]["rank"] for s, r in edges.items()}
+    cut = [r["last"]["key"] for s, r in edges.items() if s + 1 in edges and edges[s + 1]["first"]["key"] == r["last"]["key"]]
+    homes = _rejoin(ranked, cut, whole_up_to * total / shards, starts) if cut else {}
+    if homes:
+        ranked = ranked.withColumn("shard", F.coalesce(*(F.when(F.col("key") == k, s) for k, s in homes.items()), "shard"))
     start = F.element_at(F.lit([starts.get(s, 0) for s in range(shards)]).cast("array<bigint>"), F.col("shard") + 1)
     return ranked.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
