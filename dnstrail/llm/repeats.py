@@ -25,6 +25,8 @@ from dnstrail.llm.common import ROW_KEYS, map_rows, small, staged, utf8, with_ro
 
 _ANCHOR = 128
 _BLOCK = 1 << 20
+#: How many differing units with one anchor a batch sends to the anchor's task; two suffice to show that they differ.
+_KINDS = 4
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -85,17 +87,42 @@ def units(data: bytes, length: int) -> list[tuple[np.ndarray, ...]]:
     return out
 
 
+def _seen_again(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every value, whether an equal one comes before it and whether one comes after it."""
+    order = np.argsort(values, kind="stable")
+    same = values[order[1:]] == values[order[:-1]]
+    before, after = np.zeros(len(values), bool), np.zeros(len(values), bool)
+    before[order[1:][same]] = True
+    after[order[:-1][same]] = True
+    return before, after
+
+
+def _own_key(a: np.ndarray, b: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A key that a row shares with no other, for rows that need not meet their equals."""
+    with_place = a.view(np.uint64) * _BASE + b.view(np.uint64) + first.view(np.uint64) * _INVERSE
+    return _mixed(with_place).view(np.int64)
+
+
+def _in_order(batch: pa.RecordBatch) -> list[tuple]:
+    """The batch's rows as tuples, ordered by row keys."""
+    return sorted(zip(*(c.to_pylist() for c in batch.columns)), key=lambda row: row[:2])
+
+
 def _unit_rows(docs: DataFrame, length: int) -> DataFrame:
     """One row per different unit of a document; ``again`` has the first starts of its further copies in there.
 
-    Text that repeats itself over and over thus stays a few rows and does not crowd the task of its anchor.
+    Text that repeats itself over and over thus stays a few rows. What a batch of documents shares is settled in the
+    batch: of equal units only the first one goes to the task of its anchor, and of the many units that the edges of a
+    common passage make, only a few. The others get a key of their own, with what is known of them: ``before`` and
+    ``after`` for equal units on either side, ``edge`` for an anchor that occurs in differing units. An anchor's task
+    thus gets a few rows per batch, however many documents share it.
     """
-    names = [*ROW_KEYS, "anchor", "whole", "first", "last"]
+    names = [*ROW_KEYS, "anchor", "whole", "first", "last", "before", "after", "edge", "again"]
 
     def run(batches):
         for batch in batches:
             columns, sizes, again = [], [], []
-            for a, b, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for a, b, text in _in_order(batch):
                 for anchor, whole, first, last in units(text, length):
                     order = np.argsort(whole, kind="stable")
                     new = np.append(True, np.diff(whole[order]) != 0)
@@ -104,22 +131,32 @@ def _unit_rows(docs: DataFrame, length: int) -> DataFrame:
                     sizes.append(np.diff(np.append(np.flatnonzero(new), len(order))) - 1)
                     again.append(first[order[~new]])
             if columns:
+                a, b, anchor, whole, first, last = (np.concatenate(c) for c in zip(*columns))
+                before, after = _seen_again(whole)
+                edge = np.zeros(len(whole), bool)
+                kinds = np.flatnonzero(~before)
+                kinds = kinds[np.argsort(anchor[kinds], kind="stable")]
+                edge[kinds[_KINDS:]] = anchor[kinds[_KINDS:]] == anchor[kinds[:-_KINDS]]
+                anchor = np.where(before | edge, _own_key(a, b, first), anchor)
                 ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
                 copies = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(again)))
-                yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(c)) for c in zip(*columns)), copies], [*names, "again"])
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, (a, b, anchor, whole, first, last, before, after, edge)), copies], names)
 
-    return docs.select(*ROW_KEYS, utf8()).mapInArrow(run, ", ".join(f"{c} bigint" for c in names) + ", again array<bigint>")
+    return docs.select(*ROW_KEYS, utf8()).mapInArrow(
+        run, ", ".join(f"{c} bigint" for c in names[:6]) + ", before boolean, after boolean, edge boolean, again array<bigint>")
 
 
 def _matches(rows: DataFrame, group: list[str], keep_first: bool) -> DataFrame:
     """Add ``earlier`` and ``matched`` for rows in suffix order: equal ones lie side by side, ordered by position.
 
-    The neighbour before is the nearest smaller position. If the first copy is to stay, only that one counts.
+    The neighbour before is the nearest smaller position. If the first copy is to stay, only that one counts. Neighbours
+    that were found inside a batch count as well.
     """
     order = Window.partitionBy(*group).orderBy(*ROW_KEYS, "first")
-    earlier = F.lag("first").over(order).isNotNull()
+    earlier = F.col("before") | F.lag("first").over(order).isNotNull()
     return rows.withColumn("earlier", earlier).withColumn(
-        "matched", F.col("earlier") if keep_first else F.col("earlier") | F.lead("first").over(order).isNotNull())
+        "matched", F.col("earlier") if keep_first else F.col("earlier") | F.col("after") | F.lead("first").over(order).isNotNull())
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = False) -> DataFrame:
@@ -130,7 +167,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = False)
     """
     same_anchor = Window.partitionBy("anchor")
     rows = _unit_rows(docs, length).repartition("anchor").withColumn(
-        "kinds", F.min("whole").over(same_anchor) != F.max("whole").over(same_anchor))
+        "kinds", F.col("edge") | (F.min("whole").over(same_anchor) != F.max("whole").over(same_anchor)))
     found = staged(_matches(rows, ["anchor", "whole"], keep_first).filter("matched OR kinds OR size(again) > 0"), "repeat-units")
 
     # One unit of each kind stands for its copies; its suffixes are put in order one by one.
@@ -140,16 +177,21 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = False)
 
     def suffixes(batches):
         for batch in batches:
-            for a, b, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
+            columns = []
+            for a, b, text, runs in _in_order(batch):
                 for begin, starts in _by_block(runs):
                     block = np.frombuffer(text, np.uint8, min(_BLOCK + length - 1, len(text) - begin), begin)
                     hashes = _Hashes(block).between(starts - begin, starts - begin + length).view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(x) for x in (np.full(len(starts), a), np.full(len(starts), b), hashes, starts)],
-                        [*ROW_KEYS, "suffix", "first"])
+                    columns.append((np.full(len(starts), a), np.full(len(starts), b), hashes, starts))
+            if columns:
+                a, b, suffix, first = (np.concatenate(c) for c in zip(*columns))
+                before, after = _seen_again(suffix)
+                suffix = np.where(before, _own_key(a, b, first), suffix)
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, (a, b, suffix, first, before, after))], [*ROW_KEYS, "suffix", "first", "before", "after"])
 
     single = docs.join(small(edges, size), ROW_KEYS).select(*ROW_KEYS, utf8(), "runs").mapInArrow(
-        suffixes, f"{ROW_KEYS[0]} bigint, {ROW_KEYS[1]} bigint, suffix bigint, first bigint")
+        suffixes, f"{ROW_KEYS[0]} bigint, {ROW_KEYS[1]} bigint, suffix bigint, first bigint, before boolean, after boolean")
     single = _matches(single, ["suffix"], keep_first).filter("matched").select(*ROW_KEYS, "first", F.col("first").alias("last"))
     whole = found.filter("matched" if keep_first else "matched OR size(again) > 0").select(*ROW_KEYS, "first", "last")
     copies = found.select(*ROW_KEYS, F.explode("again").alias("copy"), (F.col("last") - F.col("first")).alias("more"))

@@ -52,6 +52,31 @@ def test_shards_are_even_and_gapless(spark, texts):
         assert abs(sum(r["size"] for r in mine) - total / 4) <= max(map(len, data)) + 1
 
 
+def test_copies_share_a_shard_unless_they_are_many(spark):
+    copies = [f"text {i} " * 5 for i in range(50) for _ in range(8)]
+    got = sharding.shard_documents(table(spark, copies), shards=4, ranges=16, sample=200).collect()
+    assert len({(r["text_crc32"], r["shard"]) for r in got}) == 50
+    assert max(Counter(r["shard"] for r in got).values()) <= 110
+    for shard in range(4):
+        slots = sorted(r["slot"] for r in got if r["shard"] == shard)
+        assert slots == list(range(len(slots)))
+    same = sharding.shard_documents(table(spark, ["same"] * 40), shards=4, ranges=16, sample=200).collect()
+    assert set(Counter(r["shard"] for r in same).values()) == {10}
+
+
+def test_edges_of_a_common_passage(spark):
+    pick = random.Random(8)
+    passage = "".join(pick.choices("abcdefgh ", k=300))
+    around = lambda: "".join(pick.choices("stuvwxyz ", k=150))
+    texts = [around() + chr(33 + i) + passage + chr(33 + i) + around() for i in range(60)]
+    docs = table(spark, texts + texts[:20]).coalesce(2)
+    for r in repeats.repeat_report(docs).collect():
+        whole = r["doc_id"] < 20 or r["doc_id"] >= 60
+        assert (r["n_removed"], r["n_spans"]) == ((602, 1) if whole else (300, 1))
+    first = by_id(repeats.repeat_report(docs, keep_first=True))
+    assert [first[i]["n_removed"] for i in (0, 1, 59, 60, 79)] == [0, 300, 300, 602, 602]
+
+
 def test_repeated_bytes_match_brute_force(spark, texts):
     length, data = 200, [(t or "").encode() for t in texts]
     seen = Counter(t[i : i + length] for t in data for i in range(len(t) - length + 1))
