@@ -18,6 +18,7 @@ import sys
 
 import time
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -84,7 +85,7 @@ class ScriptedResolver:
         )
 
 
-def _lookup_batches(make_client, retry_on, retry_wait):
+def _lookup_batches(make_client, retry_on, retry_wait, at_once):
     import pandas as pd
 
     def run(batches):
@@ -93,16 +94,20 @@ def _lookup_batches(make_client, retry_on, retry_wait):
         def look_up(name, record_type):
             return client.lookup(name, record_type), pd.Timestamp.now(tz="UTC")
 
+        def look_up_all(pairs):
+            with ThreadPoolExecutor(at_once) as pool:
+                return list(pool.map(look_up, pairs["name"], pairs["record_type"]))
+
         for pdf in batches:
-            results, times = map(list, zip(*map(look_up, pdf["name"], pdf["record_type"]))) if len(pdf) else ([], [])
-            calls = [1] * len(results)
-            retry = [i for i, (status, _) in enumerate(results) if status in retry_on]
+            found = look_up_all(pdf)
+            calls = [1] * len(found)
+            retry = [i for i, ((status, _), _) in enumerate(found) if status in retry_on]
             if retry:
                 if retry_wait:
                     time.sleep(retry_wait)
-                for i in retry:
-                    results[i], times[i] = look_up(pdf["name"].iat[i], pdf["record_type"].iat[i])
-                    calls[i] = 2
+                for i, again in zip(retry, look_up_all(pdf.iloc[retry])):
+                    found[i], calls[i] = again, 2
+            results, times = [result for result, _ in found], [at for _, at in found]
             out = pdf.copy()
             out["status"] = [s for s, _ in results]
             out["records"] = [
@@ -124,7 +129,9 @@ class ClientResolver:
     seconds; each lookup is stamped with the time of its last answer.
     ``partitions`` sets the number of tasks, one for each core by default: the
     cost is waiting on nameservers, not bytes, so the plan is spread wider than
-    its size alone would suggest.
+    its size alone would suggest. Each task keeps up to ``at_once`` lookups
+    under way; above 1, the client's ``lookup`` must be safe to call from
+    several threads.
     """
 
     def __init__(
@@ -133,18 +140,20 @@ class ClientResolver:
         retry_on: Iterable[str] = DEFAULT_RETRY_ON,
         retry_wait: float = 1.0,
         partitions: int | None = None,
+        at_once: int = 1,
     ):
         self.make_client = make_client
         self.retry_on = frozenset(retry_on)
         self.retry_wait = retry_wait
         self.partitions = partitions
+        self.at_once = at_once
 
     def resolve(self, plan: DataFrame) -> DataFrame:
         extra = [c for c in plan.columns if c not in ("name", "record_type", "type_pos")]
         src = plan.select(*extra, "name", "record_type", "type_pos")
         src = src.repartition(self.partitions or plan.sparkSession.sparkContext.defaultParallelism)
         schema = T.StructType(list(src.schema.fields) + list(STAGED.fields[3:]))
-        return src.mapInPandas(_lookup_batches(self.make_client, self.retry_on, self.retry_wait), schema)
+        return src.mapInPandas(_lookup_batches(self.make_client, self.retry_on, self.retry_wait, self.at_once), schema)
 
 
 class DnsPythonClient:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import threading
 import time
 
 from pyspark import cloudpickle
@@ -134,3 +135,21 @@ def test_client_lookups_are_spread_and_stamped_one_by_one(spark):
     for task in {r.task for r in rows}:
         times = [r.resolved_at for r in rows if r.task == task]
         assert len(set(times)) == len(times)
+
+
+class MeetingClient:
+    """A made-up client that answers only once three lookups are under way together."""
+
+    def __init__(self):
+        self.together = threading.Barrier(3, timeout=20)
+
+    def lookup(self, name, record_type):
+        self.together.wait()
+        return "ok", [(name, 60)]
+
+
+def test_client_lookups_run_side_by_side(spark):
+    plan = spark.range(6).selectExpr("concat('n', id, '.test') AS name", "'A' AS record_type", "0 AS type_pos")
+    rows = ClientResolver(MeetingClient, retry_wait=0, partitions=1, at_once=3).resolve(plan).collect()
+    assert len(rows) == 6
+    assert all(r["records"][0]["value"] == r["name"] for r in rows)
