@@ -26,13 +26,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    return mixing.mix_documents(docs).select(*docs.columns)
+    """Documents as often as the mix of sources takes them, in shards and at random places there."""
+    return mixing.mix_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
-    return byte_pairs.tokenize_documents(docs, rank_file())
+    """Token ids of every document, with its shard and its place there."""
+    return byte_pairs.tokenize_documents(docs, rank_file(), keep=["_shard", "_place"])
 
 
 STAGES = [

@@ -17,7 +17,7 @@ import hashlib
 import re
 import unicodedata
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import regex
 from pyspark.sql import DataFrame
@@ -205,10 +205,14 @@ def token_report(docs: DataFrame, rank_file: str) -> DataFrame:
                    "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string", digest)
 
 
-def tokenize_documents(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Rows of (doc_id, lang, source, tokens), ready for packing into training sequences; a null text has no tokens."""
-    def encode(known, ids, langs, sources, texts):
-        return zip(ids, langs, sources, map(known.encode, texts))
+def tokenize_documents(docs: DataFrame, rank_file: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows of (doc_id, lang, source, tokens), ready for packing into training sequences; a null text has no tokens.
 
-    return _mapped(docs, rank_file, ["doc_id", "lang", "source"],
-                   "doc_id bigint, lang string, source string, tokens array<int>", encode)
+    The columns named in ``keep`` come before the tokens.
+    """
+    def encode(known, *columns):
+        return zip(*columns[:-1], map(known.encode, columns[-1]))
+
+    kept = "".join(f"{name} {docs.schema[name].dataType.simpleString()}, " for name in keep)
+    return _mapped(docs, rank_file, ["doc_id", "lang", "source", *keep],
+                   f"doc_id bigint, lang string, source string, {kept}tokens array<int>", encode)

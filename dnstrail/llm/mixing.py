@@ -63,8 +63,7 @@ def mixing_plan(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, cap: flo
 
     A size is a number of words (runs of anything but ASCII white space; null text: 0). Sources are ordered by code
     point, null last, and take ``weights`` in turn. Returns doc_id, size, source, source_size, target, taken (words,
-    passes added up), shards (the shard of each pass that takes some of the document), place (its random order within
-    a shard) and the row keys. Documents without words are never taken. Repeated rows count and are taken one by one.
+    passes added up), shards (the shard of each pass that takes some of the document) and the row keys. Documents without words are never taken. Repeated rows count and are taken one by one.
     An empty table gives an empty result. The same input gives the same mix.
     """
     spark = docs.sparkSession
@@ -106,21 +105,28 @@ def mixing_plan(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, cap: flo
         .withColumn("shards", F.expr(  # a block drawn in pass v has number v * blocks + block; ``ends`` cuts these numbers
             "transform(slice(sequence(0, CAST(visits AS INT)), 1, CAST(visits AS INT)), v -> "
             f"least({shards - 1}, size(filter(ends, x -> x <= v * blocks + block))))"))
-        .select("doc_id", "size", "source", "source_size", "target", "taken", "shards", F.col("deal").alias("place"), *ROW_KEYS)
+        .select("doc_id", "size", "source", "source_size", "target", "taken", "shards", *ROW_KEYS)
     )
 
 
-def mix_documents(docs: DataFrame, **options) -> DataFrame:
+def mix_documents(docs: DataFrame, shards: int = 16, seed: int = 7, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the mix passes over it, with all their columns.
 
-    A document taken in part is kept whole if at least half of it is taken. Rows are ordered at random inside their
-    shard. ``options`` are those of ``mixing_plan``.
+    A document taken in part is kept whole if at least half of it is taken. ``_shard`` is the shard of a row and
+    ``_place`` orders the rows of a shard at random, each pass over a document anew. Every partition holds one shard or
+    a stretch of it, in this order; there are about as many as ``spark.sql.shuffle.partitions``, one per shard at least.
+    Rows with equal id, text and source have equal places. ``options`` are the others of ``mixing_plan``.
     """
-    plan = mixing_plan(docs, **options).filter("taken > 0")
+    plan = mixing_plan(docs, shards=shards, seed=seed, **options).filter("taken > 0")
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
     drawn = plan.dropDuplicates(ROW_KEYS).select(
-        *ROW_KEYS, F.col("place").alias("_place"), F.explode(F.slice("shards", F.lit(1), copies)).alias("_shard"))
-    return with_row_keys(docs).join(drawn.hint("shuffle_hash"), ROW_KEYS).select(*docs.columns, "_shard", "_place")
+        *ROW_KEYS, F.posexplode(F.slice("shards", F.lit(1), copies)).alias("_pass", "_shard"),
+    ).withColumn("_place", F.shiftrightunsigned(F.xxhash64(*ROW_KEYS, "_pass", F.lit(seed)), 1))
+    mixed = with_row_keys(docs).join(drawn.hint("shuffle_hash"), ROW_KEYS).select(*docs.columns, "_shard", "_place")
+    stretches = math.ceil(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
+    stretch = F.least(F.floor(F.col("_place") / F.lit(2.0**63) * stretches), F.lit(stretches - 1))
+    return mixed.repartitionById(
+        shards * stretches, (F.col("_shard") * stretches + stretch).cast("int")).sortWithinPartitions("_place")
 
 
 def _key(source: str | None) -> str:

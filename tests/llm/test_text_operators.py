@@ -6,9 +6,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from dnstrail.llm import (byte_pairs, line_dedup, mixing, quality, repeats, secret_scan, sharding, simhash, toxicity,
                           vector_search)
 from dnstrail.llm.queries import rank_file
@@ -136,6 +138,28 @@ def test_mix_meets_targets(spark, texts):
     assert {r["doc_id"]: r["taken"] for r in again} == {r["doc_id"]: r["taken"] for r in rows}
 
 
+def test_mix_is_written_in_shards_and_shuffled_there(spark, tmp_path):
+    docs = table(spark, [f"text {i} of this mix" for i in range(900)])
+    mixing.mix_documents(docs, shards=4, block_rows=16).write.parquet(str(tmp_path / "mix"))
+    files = [pq.read_table(f).to_pylist() for f in sorted((tmp_path / "mix").glob("*.parquet"))]
+    assert all(len({r["_shard"] for r in rows}) <= 1 for rows in files) and sum(map(bool, files)) == 8
+    rows = [r for file in files for r in file]
+    order = [(r["_shard"], r["_place"]) for r in rows]
+    assert order == sorted(set(order))
+    plan = mixing.mixing_plan(docs, shards=4, block_rows=16).collect()
+    want = Counter((r["doc_id"], s) for r in plan for s in r["shards"][:round(r["taken"] / r["size"])])
+    assert Counter((r["doc_id"], r["_shard"]) for r in rows) == want
+    assert max(Counter(r["doc_id"] for r in rows).values()) == 2
+    assert sum(a["doc_id"] == b["doc_id"] for a, b in zip(rows, rows[1:])) < 20
+
+
+def test_pipeline_keeps_shards_and_places(spark):
+    mixed = corpus_pipeline.mix_sources(spark, table(spark, ["some words here"] * 40), "")
+    tokens = corpus_pipeline.tokenize(spark, mixed, "")
+    assert [tuple(r) for r in tokens.select("_shard", "_place").collect()] == [
+        tuple(r) for r in mixed.select("_shard", "_place").collect()]
+
+
 def test_targets_and_quotas_add_up():
     assert mixing.targets([10, 100, 100], [5, 2, 1], 315, 2) == [20, pytest.approx(590 / 3), pytest.approx(295 / 3)]
     quotas = mixing.split_quotas([7, 0, 90], 5, seed=1)
