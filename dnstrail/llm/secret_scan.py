@@ -3,11 +3,12 @@
 Fixed patterns find assignments to secret-like names, access keys and long hexadecimal strings. Their values, labelled
 by kind, are examples of credential formats. For each kind a prefix tree of the examples (as sequences of character
 classes) is generalised by merging states whose observed frequencies do not differ significantly. The result is a
-probabilistic automaton that says how likely a string is under the format. All other long tokens of all documents are
-scored, and those at least as likely as nearly all examples of some kind are reported as well.
+probabilistic automaton that says how likely a string is under the format. All other tokens of a format's characters
+that are as long as its shortest example are scored. Those at least as likely as nearly all examples, and whose
+neighbouring characters are likelier in the examples than in ordinary text, are reported as well.
 
-One pass over the texts finds spans and candidate tokens; examples and candidates are small next to the texts. At most
-``max_examples`` examples per kind are used to infer formats. Every candidate is scored.
+A first pass over the texts finds the examples and counts pairs of characters in the rest; a second one reports spans.
+At most ``max_examples`` examples per kind are used to infer formats. Every candidate is scored.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import math
 import re
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +35,7 @@ PATTERNS = {
 INFERRED = "format"
 _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 _LONG_HEX = re.compile(r"[0-9a-f]{32}").search
-_TOKENS = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_DIGIT, _LETTER = re.compile(r"[0-9]").search, re.compile(r"[A-Za-z]").search
+_MARKS = "+/_=.-"
 
 
 def fixed_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -50,15 +51,29 @@ def fixed_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(out)
 
 
-def candidates(text: str, taken: list[tuple[int, int, int, str]]) -> list[tuple[int, int, str]]:
-    """(start, end, token) of long tokens with a letter and a digit that no fixed span touches."""
-    out, at = [], 0
-    for m in _TOKENS.finditer(text):
-        while at < len(taken) and taken[at][2] <= m.start():
-            at += 1
-        if not any(s[0] < m.end() and s[2] > m.start() for s in taken[at:]) and _DIGIT(m[0]) and _LETTER(m[0]):
-            out.append((m.start(), m.end(), m[0]))
-    return out
+def token_pattern(examples: list[str]) -> re.Pattern:
+    """Whole tokens of the kinds of letters, the digits and the marks in ``examples``, at least as long as the shortest."""
+    used = set("".join(examples))
+    chars = "".join(c for c in ("0-9", "a-f", "g-z", "A-F", "G-Z") if any(c[0] <= x <= c[2] for x in used))
+    chars += "".join(re.escape(c) for c in _MARKS if c in used)
+    return re.compile(f"(?<![A-Za-z0-9{chars}])[{chars}]{{{min(map(len, examples))},}}+(?![A-Za-z0-9])")
+
+
+_CODES = np.zeros(256, np.int64)  # letters of either case, digits as one, all else 0
+_CODES[97:123] = _CODES[65:91] = np.arange(1, 27)
+_CODES[48:58] = 27
+
+
+def _pairs(text: str) -> np.ndarray:
+    """Codes of neighbouring characters as one number each; the text's ends count as blanks."""
+    codes = _CODES[np.frombuffer(f" {text} ".encode("ascii", "replace"), np.uint8)]
+    return codes[:-1] * 28 + codes[1:]
+
+
+def _pair_weights(counts: np.ndarray) -> np.ndarray:
+    """Log-likelihood of each character given the one before, from counts of pairs."""
+    counts = counts.reshape(28, 28) + 1.0
+    return np.log(counts / counts.sum(axis=1, keepdims=True)).ravel()
 
 
 _CLASSES = str.maketrans(
@@ -70,6 +85,8 @@ class Automaton:
     """A probabilistic automaton over character classes, inferred by merging compatible prefix-tree states."""
 
     def __init__(self, examples: list[str], alpha: float = 0.01):
+        self.tokens = token_pattern(examples) if examples else None
+        self.pairs = _pair_weights(np.bincount(_pairs(" ".join(examples)), minlength=784))
         self.ends: list[int] = [0]
         self.steps: list[dict[str, list[int]]] = [{}]  # class -> [next state, times taken]
         self.margin = math.sqrt(math.log(2 / alpha) / 2)
@@ -166,6 +183,34 @@ def infer_formats(examples: DataFrame, max_examples: int = 500) -> dict[str, Aut
     return {kind: Automaton(values) for kind, values in found.items() if len(values) >= 10}
 
 
+def format_spans(text: str, taken: list[tuple[int, int, int, str]], formats: list[Automaton],
+                 ordinary: np.ndarray) -> list[tuple[int, int]]:
+    """(start, end) of the tokens that no fixed span touches and that some format explains better than ordinary text.
+
+    A token is tried as it stands and without the marks around it. Of spans inside one another the widest is returned.
+    """
+    found = set()
+    for known in formats:
+        at = 0
+        for m in known.tokens.finditer(text):
+            while at < len(taken) and taken[at][2] <= m.start():
+                at += 1
+            if any(s[0] < m.end() and s[2] > m.start() for s in taken[at:]):
+                continue
+            bare = m[0].strip(_MARKS)
+            for token in dict.fromkeys((m[0], bare)):
+                pairs = _pairs(token)
+                if token and known.accepts(token) and known.pairs[pairs].sum() > ordinary[pairs].sum():
+                    start = m.start() + m[0].index(token)
+                    found.add((start, start + len(token)))
+                    break
+    out = []
+    for start, end in sorted(found, key=lambda s: (s[0], -s[1])):
+        if not out or end > out[-1][1]:
+            out.append((start, end))
+    return out
+
+
 def scan_secrets(docs: DataFrame, max_examples: int = 500) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_assign, n_access, n_hex, base_sha256 and spans.
 
@@ -173,25 +218,33 @@ def scan_secrets(docs: DataFrame, max_examples: int = 500) -> DataFrame:
     base_sha256 covers the fixed patterns' spans only. A null text has no spans. Kinds with fewer than ten different
     examples give no format. Repeated rows are each returned; other columns are ignored.
     """
-    def scan(ids, texts):
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")))
+
+    def learn(_, texts):
+        counts = np.zeros(784, np.int64)
+        for text in texts:
+            at, rest = 0, []
+            for start, kind, end, value in fixed_spans(text):
+                yield kind, value, None
+                rest.append(text[at:start])
+                at = max(at, end)
+            counts += np.bincount(_pairs(" ".join([*rest, text[at:]])), minlength=784)
+        yield None, None, counts.tolist()
+
+    seen = staged(map_rows(texts, "kind int, value string, pairs array<bigint>", learn), "secret-examples")
+    formats = list(infer_formats(seen.filter("kind IS NOT NULL").select("kind", "value"), max_examples).values())
+    counts = np.zeros(784, np.int64)
+    for pair, n in seen.select(F.posexplode("pairs")).groupBy("pos").agg(F.sum("col")).collect():
+        counts[pair] = n
+    ordinary, names = _pair_weights(counts), [*PATTERNS, INFERRED]
+
+    def report(ids, texts):
         for i, text in zip(ids, texts):
             fixed = fixed_spans(text)
-            yield i, fixed, candidates(text, fixed)
-
-    names = [*PATTERNS, INFERRED]
-    found = staged(map_rows(
-        docs.select("doc_id", F.coalesce("text", F.lit(""))),
-        "doc_id bigint, fixed array<struct<start:int,kind:int,end:int,value:string>>, "
-        "tokens array<struct<start:int,end:int,value:string>>", scan), "secret-spans")
-    formats = infer_formats(found.select(F.explode("fixed").alias("s")).select("s.kind", "s.value"), max_examples)
-
-    def report(ids, fixed, tokens):
-        for i, base, others in zip(ids, fixed, tokens):
-            spans = [(s["start"], s["kind"], s["end"]) for s in base]
-            more = [(t["start"], len(PATTERNS), t["end"]) for t in others
-                    if any(f.accepts(t["value"]) for f in formats.values())]
-            text = [",".join(f"{names[k]}:{a}:{b}" for a, k, b in x) for x in (spans, sorted(spans + more))]
-            counts = [sum(k == kind for _, k, _ in spans) for kind in range(len(PATTERNS))]
-            yield i, *counts, hashlib.sha256(text[0].encode()).hexdigest(), text[1]
-
-    return map_rows(found, "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string", report)
+            spans = [s[:3] for s in fixed]
+            more = [(start, len(PATTERNS), end) for start, end in format_spans(text, fixed, formats, ordinary)]
+            listed = [",".join(f"{names[k]}:{a}:{b}" for a, k, b in x) for x in (spans, sorted(spans + more))]
+            n = [sum(k == kind for _, k, _ in spans) for kind in range(len(PATTERNS))]
+            yield i, *n, hashlib.sha256(listed[0].encode()).hexdigest(), listed[1]
+
+    return map_rows(texts, "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string", report)

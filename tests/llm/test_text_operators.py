@@ -249,6 +249,20 @@ def test_secrets_by_pattern_and_by_format(spark):
     assert got[61]["spans"] == got[62]["spans"] == "" and got[63]["spans"] == "access:0:20"
 
 
+@pytest.mark.parametrize("chars, lengths", [
+    ("abcdefghijklmnopqrstuvwxyz0123456789", (10,)), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", (12,)), ("abcdef0123456789", (6, 6))])
+def test_short_plain_and_dotted_secrets_are_found(spark, chars, lengths):
+    pick = random.Random(6)  # all credentials here are made up
+    key = lambda: ".".join("".join(pick.choices(chars, k=n)) for n in lengths)
+    prose = "ordinary documentation sentences describe something important without containing anything confidential "
+    unseen = [key() for _ in range(30)]
+    texts = [f"{prose * 3} token = '{key()}' end" for _ in range(200)] + [f"see {k}. {prose}" for k in unseen]
+    got = by_id(secret_scan.scan_secrets(table(spark, texts)))
+    assert all("format" not in got[i]["spans"] for i in range(200))
+    found = [got[200 + i]["spans"] == f"format:4:{4 + len(k)}" for i, k in enumerate(unseen)]
+    assert sum(found) >= 27
+
+
 def test_empty_tables(spark):
     docs, labels = table(spark, []), spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     for out in (sharding.shard_documents(docs), repeats.repeat_report(docs), line_dedup.line_report(docs),
