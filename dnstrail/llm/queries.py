@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnstrail.llm import (byte_pairs, line_dedup, mixing, quality, repeats, secret_scan, sharding, simhash, toxicity,
-                          vector_search)
+from dnstrail.llm import (byte_pairs, fill_middle, line_dedup, minhash, mixing, quality, repeats, secret_scan, sharding,
+                          simhash, toxicity, vector_search, whitening)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +70,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that is half as large again as the corpus."""
     return mixing.mixing_plan(_documents(spark, folder)).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "shards")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 leading principal axes, each scaled to unit variance."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def fill_in_middle_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut in three for fill-in-the-middle training, and proof that the text can be restored."""
+    return fill_middle.fill_report(_documents(spark, folder))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of documents that share at least 80 % of their word pairs, for every document."""
+    return minhash.near_duplicates(_documents(spark, folder))
