@@ -11,7 +11,7 @@ Texts with equal word pairs are one node. The search then avoids comparing all p
    this already joins nearly all.
 2. In bands whose members are still in several groups, all members outside the largest group are compared with all
    others, in blocks of bounded size. An estimate from the sketches, corrected for registers that agree by chance,
-   leaves out pairs far below the threshold.
+   leaves out pairs far below the threshold. A block returns only the links that join its groups.
 
 Every link is confirmed on the full sets before it counts.
 """
@@ -35,7 +35,7 @@ from dnstrail.operators.components import connected_components, star_links
 BUCKETS = 128
 PER_BAND = 4
 _MANTISSA = 10
-_BLOCK = 256
+_BLOCK = 512
 
 _random = np.random.default_rng(11)
 #: The order in which each bucket looks for a filled one, itself first.
@@ -163,6 +163,14 @@ def join_counted(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
     return rows.join(F.broadcast(often), on).unionByName(seldom).drop("n_rows")
 
 
+def _similar(mine: np.ndarray, others: list[np.ndarray], least: float) -> np.ndarray:
+    """Which of ``others`` have a Jaccard similarity of ``least`` or more with ``mine``, all of them sorted sets."""
+    joined, lengths = np.concatenate(others), np.array([len(s) for s in others])
+    at = np.minimum(np.searchsorted(mine, joined), len(mine) - 1)
+    common = np.add.reduceat((mine[at] == joined).astype(np.int64), np.r_[0, lengths.cumsum()[:-1]])
+    return common >= least * (len(mine) + lengths - common) - 1e-9
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Those of ``pairs`` (place, a, b) whose full sets are similar enough. Rows of one place are checked together."""
     wanted = pairs.select("place", F.col("a").alias("node")).union(pairs.select("place", "b")).distinct()
@@ -177,21 +185,34 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
             else:
                 found[node.as_py()].append(hashes.values.to_numpy().view(np.uint64))
         for node, others in partners.items():
+            listed = [(o, s) for o in others for s in found[o]]
             for mine in found[node]:
-                listed = [(o, s) for o in others for s in found[o]]
-                joined = np.concatenate([s for _, s in listed])
-                at = np.minimum(np.searchsorted(mine, joined), len(mine) - 1)
-                lengths = np.array([len(s) for _, s in listed])
-                common = np.add.reduceat((mine[at] == joined).astype(np.int64), np.r_[0, lengths.cumsum()[:-1]])
-                for (other, _), similar in zip(listed, common >= least * (len(mine) + lengths - common) - 1e-9):
+                for (other, _), similar in zip(listed, _similar(mine, [s for _, s in listed], least)):
                     if similar:
                         yield node, other
 
-    return map_groups(rows, "place", "a bigint, b bigint", check).distinct()
+    return map_groups(rows, "place", "a bigint, b bigint", check)
+
+
+def _likely_here(group: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Likely pairs of a group of sketches from one band, without those that share an earlier band too."""
+    sizes, names, apart = (group.column(c).to_numpy() for c in ("n_shingles", "component", "apart"))
+    lent, own = (b"".join(group.column(c).to_pylist()) for c in ("lent", "own"))
+    lent = np.frombuffer(lent, np.uint16).reshape(-1, BUCKETS)
+    own = np.unpackbits(np.frombuffer(own, np.uint8).reshape(len(lent), -1), axis=1) > 0
+    i, j = likely_pairs(lent, own, sizes, names, np.flatnonzero(apart), least)
+    bands = np.ascontiguousarray(lent).view(np.uint64)
+    this = np.flatnonzero((bands[0] ^ _BAND_MARKS).view(np.int64) == group.column("key")[0].as_py())[0]
+    here = ~(bands[i, :this] == bands[j, :this]).any(axis=1)
+    return i[here], j[here]
 
 
-def _across_groups(members: DataFrame, sketches: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """Likely pairs (place, a, b) between nodes that share a band but are in different ``groups`` so far."""
+def _across_groups(members: DataFrame, sketches: DataFrame, sets: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join different ``groups`` of nodes, as far as nodes of both share a band.
+
+    A first pass over the sketches finds which nodes have a likely partner in their block, a second one compares the full
+    sets of these. Each block returns no more links than it needs to join its groups.
+    """
     named = members.join(groups, "node", "left").select("node", "key", F.coalesce("component", "node").alias("component"))
     sizes = named.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = staged(sizes.groupBy("key").agg(
@@ -206,17 +227,45 @@ def _across_groups(members: DataFrame, sketches: DataFrame, groups: DataFrame, l
     rows = join_counted(named, mixed, "key").withColumn("places", F.array_distinct(F.concat(
         places(every("apart_blocks"), F.array(F.pmod(deal, "all_blocks"))),
         F.when(apart, places(F.array(F.pmod(deal, "apart_blocks")), every("all_blocks"))).otherwise(F.array().cast("array<bigint>")))))
-    rows = rows.select("node", "component", apart.alias("apart"), F.explode("places").alias("place")).join(sketches, "node")
+    rows = rows.select("key", "node", "component", apart.alias("apart"), F.explode("places").alias("place")).join(sketches, "node")
+    columns = ["place", "key", "node", "component", "apart", "n_shingles", "lent", "own"]
 
-    def compare(group: pa.Table) -> Iterator[tuple]:
-        nodes, names, sizes, is_apart = (group.column(c).to_numpy() for c in ("node", "component", "n_shingles", "apart"))
-        lent = np.frombuffer(b"".join(group.column("lent").to_pylist()), np.uint16).reshape(-1, BUCKETS)
-        own = np.unpackbits(np.frombuffer(b"".join(group.column("own").to_pylist()), np.uint8).reshape(len(nodes), -1), axis=1) > 0
-        place = group.column("place")[0].as_py()
-        for i, j in zip(*likely_pairs(lent, own, sizes, names, np.flatnonzero(is_apart), least)):
-            yield place, min(nodes[i], nodes[j]), max(nodes[i], nodes[j])
+    def likely(group: pa.Table) -> Iterator[tuple]:
+        involved = np.unique(np.concatenate(_likely_here(group, least)))
+        return zip(*(group.column(c).take(involved).to_pylist() for c in columns))
 
-    return map_groups(rows, "place", "place bigint, a bigint, b bigint", compare).groupBy("a", "b").agg(F.min("place").alias("place"))
+    def compare(group: pa.Table) -> Iterator[tuple]:
+        nodes, names = (group.column(c).to_pylist() for c in ("node", "component"))
+        hashes = [h.values.to_numpy().view(np.uint64) for h in group.column("hashes")]
+        joined: dict[int, int] = {}  # groups that a link has joined to another
+
+        def group_of(i: int) -> int:
+            name = names[i]
+            while name in joined:
+                name = joined[name]
+            return name
+
+        i, j = _likely_here(group, least)
+        for node, partners in zip(*_runs(i, j)):
+            for at in range(0, len(partners), 64):
+                others = [o for o in partners[at : at + 64] if group_of(o) != group_of(node)]
+                if others:
+                    for other in np.array(others)[_similar(hashes[node], [hashes[o] for o in others], least)]:
+                        if group_of(other) != group_of(node):
+                            joined[group_of(other)] = group_of(node)
+                            yield nodes[node], nodes[other]
+
+    schema = ("place bigint, key bigint, node bigint, component bigint, apart boolean, n_shingles bigint, lent binary, "
+              "own binary")
+    involved = staged(map_groups(rows, "place", schema, likely), "likely-nodes")
+    return map_groups(involved.join(sets, "node"), "place", "a bigint, b bigint", compare)
+
+
+def _runs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Distinct ``keys`` and the ``values`` of each."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return distinct, np.split(values[order], starts[1:]) if len(distinct) else []
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 2, least: float = 0.8) -> DataFrame:
@@ -257,9 +306,11 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 2, least: float =
         F.size("hashes") > 0).distinct(), "shingle-sets")
 
     met = star_links(members, "node", ["key"]).filter("a != b").groupBy("a", "b").agg(F.count("*").alias("n"))
-    first = met.groupBy("a").agg(F.max(F.struct("n", "b")).alias("top")).select(F.col("top.b").alias("place"), "a", "top.b")
+    first = staged(met.groupBy("a").agg(F.max(F.struct("n", "b")).alias("top")).select("a", F.col("top.b").alias("b")), "first-pairs")
+    parts = 1 + first.count() // 10_000  # bounds how many sets meet in one place
+    first = first.withColumn("place", F.xxhash64("b", F.pmod(F.xxhash64("a"), F.lit(parts))))
     links = staged(_confirmed(first, sets, least), "first-links")
-    more = _confirmed(staged(_across_groups(members, sketches, connected_components(links), least), "likely-pairs"), sets, least)
+    more = _across_groups(members, sketches, sets, connected_components(links), least)
     linked = connected_components(links.unionByName(more))
 
     named = equal.join(linked, "node", "left").select("digest", "n_rows", F.coalesce("component", "node").alias("component_id"))
