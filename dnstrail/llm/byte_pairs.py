@@ -17,8 +17,9 @@ import hashlib
 import re
 import unicodedata
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import ahocorasick
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,11 @@ class Vocabulary:
         self.ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines.splitlines()) }
         self.bytes = {r: t for t, r in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
-        self._fits: dict[int, bool] = {}  # by both ids in one number
+        self.tokens = ahocorasick.Automaton()  # finds all tokens that end at a byte
+        for token, r in self.ranks.items():
+            self.tokens.add_word(token.decode("latin-1"), (r, len(token)))
+        self.tokens.make_automaton()
+        self._fits = _Recent(4 * _CACHED)  # by both ids in one number
         self._packed = _Packed(self)
 
     def merge(self, data: bytes) -> list[int]:
@@ -72,18 +77,15 @@ class Vocabulary:
 
     def fits(self, before: int, token: int) -> bool:
         """Whether ``token`` can follow ``before`` (-1: nothing) in an encoding."""
-        known = self._fits.get(before << 32 | token)
+        known = self._fits.recall(before << 32 | token)
         if known is None:
-            if len(self._fits) > 4 * _CACHED:
-                self._fits.clear()
             pair = [token] if before < 0 else [before, token]
-            known = self._fits[before << 32 | token] = self.merge(b"".join(self.bytes[t] for t in pair)) == pair
+            known = self.merge(b"".join(self.bytes[t] for t in pair)) == pair
+            self._fits.keep(before << 32 | token, known)
         return known
 
     def packed(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""
-        if len(self._packed) > _CACHED:
-            self._packed.clear()
         return b"".join(map(self._packed.__getitem__, split(text)))
 
     def encode(self, text: str) -> list[int]:
@@ -93,19 +95,46 @@ class Vocabulary:
         return b"".join(map(self.bytes.__getitem__, ids))
 
 
-class _Packed(dict):
+class _Recent(dict):
+    """Up to ``size`` results in two generations.
+
+    When the newer one is full it becomes the older one. What is asked for again moves back, so common keys stay.
+    """
+
+    def __init__(self, size: int):
+        self.half, self.older = size // 2, {}
+
+    def keep(self, key, value) -> None:
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+
+    def recall(self, key):
+        """The value of a key in either generation, or None."""
+        value = self.get(key)
+        if value is None and (value := self.older.get(key)) is not None:
+            self.keep(key, value)
+        return value
+
+
+class _Packed(_Recent):
     """Packed ids of the pieces seen so far."""
 
     def __init__(self, vocabulary: Vocabulary):
+        super().__init__(_CACHED)
         self.vocabulary = vocabulary
 
     def __missing__(self, piece: str) -> bytes:
+        known = self.recall(piece)
+        if known is not None:
+            return known
         data = piece.encode()
         whole = self.vocabulary.ranks.get(data)
         ids = PrefixTable(self.vocabulary, data).tokens() if whole is None else [whole]
         packed = b"".join(i.to_bytes(4, "little") for i in ids)
         if len(piece) < 100:
-            self[piece] = packed
+            self.keep(piece, packed)
         return packed
 
 
@@ -123,22 +152,25 @@ class PrefixTable:
         self.vocabulary, self.data, self.last = vocabulary, b"", [-1]
         self.append(data)
 
-    def _last_token(self, data: bytes, end: int) -> int:
+    def _missing_entries(self) -> Iterator[int]:
+        """Compute the entries that ``last`` lacks, one at a time, and yield each."""
         vocabulary, last = self.vocabulary, self.last
-        ranks, known = vocabulary.ranks.get, vocabulary._fits.get
-        for start in range(end - 1, max(-1, end - 1 - vocabulary.longest), -1):
-            token = ranks(data[start:end])
-            if token is not None:
-                fits = known(last[start] << 32 | token)
-                if fits or fits is None and vocabulary.fits(last[start], token):
-                    return token
-        raise ValueError("the vocabulary lacks single bytes")
+        known, begin = vocabulary._fits.get, max(0, len(last) - vocabulary.longest)
+        for at, (token, size) in vocabulary.tokens.iter(self.data[begin:].decode("latin-1")):
+            end = begin + at + 1
+            if end == len(last):
+                fits = known(last[end - size] << 32 | token)
+                if fits or fits is None and vocabulary.fits(last[end - size], token):
+                    last.append(token)
+                    yield token
+        if len(last) <= len(self.data):
+            raise ValueError("the vocabulary lacks single bytes")
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; all entries so far stay as they are."""
         self.data += more
-        for end in range(len(self.last), len(self.data) + 1):
-            self.last.append(self._last_token(self.data, end))
+        for _ in self._missing_entries():
+            pass
 
     def replace(self, start: int, stop: int, new: bytes) -> int:
         """Put ``new`` in place of bytes ``start`` to ``stop``; return how many entries were computed anew.
@@ -149,8 +181,7 @@ class PrefixTable:
         old, shift = self.last, len(new) - (stop - start)
         self.data = self.data[:start] + new + self.data[stop:]
         self.last, same = old[: start + 1], 0
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last_token(self.data, end))
+        for end, _ in enumerate(self._missing_entries(), start + 1):
             same = same + 1 if end > start + len(new) and self.last[-1] == old[end - shift] else 0
             if same >= self.vocabulary.longest:
                 self.last += old[end - shift + 1 :]

@@ -115,8 +115,10 @@ def mix_documents(docs: DataFrame, shards: int = 16, seed: int = 7, **options) -
     A document taken in part is kept whole if at least half of it is taken. ``_shard`` is the shard of a row and
     ``_place`` orders the rows of a shard at random, each pass over a document anew. Every partition holds one shard or
     a stretch of it, in this order; there are about as many as ``spark.sql.shuffle.partitions``, one per shard at least.
-    Rows with equal id, text and source have equal places. ``options`` are the others of ``mixing_plan``.
+    Rows with equal id, text and source have equal places. Columns of these names, as in an earlier mix, are replaced.
+    ``options`` are the others of ``mixing_plan``.
     """
+    docs = docs.drop("_shard", "_place")
     plan = mixing_plan(docs, shards=shards, seed=seed, **options).filter("taken > 0")
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
     drawn = plan.dropDuplicates(ROW_KEYS).select(

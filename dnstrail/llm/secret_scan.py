@@ -183,6 +183,15 @@ def infer_formats(examples: DataFrame, max_examples: int = 500) -> dict[str, Aut
     return {kind: Automaton(values) for kind, values in found.items() if len(values) >= 10}
 
 
+def _touched(taken: list[tuple[int, int, int, str]], at: int, start: int, end: int) -> bool:
+    """Whether a span from number ``at`` on, ordered by start, overlaps ``start`` to ``end``."""
+    while at < len(taken) and taken[at][0] < end:
+        if taken[at][2] > start:
+            return True
+        at += 1
+    return False
+
+
 def format_spans(text: str, taken: list[tuple[int, int, int, str]], formats: list[Automaton],
                  ordinary: np.ndarray) -> list[tuple[int, int]]:
     """(start, end) of the tokens that no fixed span touches and that some format explains better than ordinary text.
@@ -195,7 +204,7 @@ def format_spans(text: str, taken: list[tuple[int, int, int, str]], formats: lis
         for m in known.tokens.finditer(text):
             while at < len(taken) and taken[at][2] <= m.start():
                 at += 1
-            if any(s[0] < m.end() and s[2] > m.start() for s in taken[at:]):
+            if _touched(taken, at, m.start(), m.end()):
                 continue
             bare = m[0].strip(_MARKS)
             for token in dict.fromkeys((m[0], bare)):

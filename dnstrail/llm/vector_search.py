@@ -57,6 +57,15 @@ def walk_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted:
     return out
 
 
+def _few_of_each(vectors: np.ndarray, k: int) -> np.ndarray:
+    """Places of the first ``k`` copies of each distinct vector, in order."""
+    rows = np.ascontiguousarray(vectors + 0.0)  # no negative zeros
+    _, kind = np.unique(rows.view(np.dtype((np.void, rows.itemsize * rows.shape[1]))).ravel(), return_inverse=True)
+    order = np.argsort(kind, kind="stable")
+    nth = np.arange(len(kind)) - np.searchsorted(kind[order], kind[order])
+    return np.sort(order[nth < k])
+
+
 class _Nearest:
     """The ``k`` nearest entries found so far for each query of a block; ties go to the smaller id."""
 
@@ -70,15 +79,17 @@ class _Nearest:
         who = self.visitors.get(cell)
         if who is None:
             return
-        rough = np.round(self.vectors[who] @ vectors.T, 11)  # equal vectors stay equal
+        few = _few_of_each(vectors, self.k + 1)  # one more, as a query's own vector does not count
+        ids, vectors = ids[few], vectors[few]
+        rough = self.vectors[who] @ vectors.T
         rough[self.ids[who][:, None] == ids[None]] = -np.inf
+        lengths = (np.sqrt((x**2).sum(axis=1)) for x in (self.vectors[who], vectors))
+        error = np.multiply.outer(*lengths) * (4 * np.finfo(float).eps * vectors.shape[1])  # of a product, at most
+        floor = self.limit[who]
         if len(ids) > self.k:
-            best = np.argsort(-rough, axis=1, kind="stable")[:, : self.k]
-        else:
-            best = np.broadcast_to(np.arange(len(ids)), rough.shape)
-        rough = np.take_along_axis(rough, best, 1)
-        q, at = np.nonzero((rough >= self.limit[who][:, None] - 1e-10) & (rough > -np.inf))
-        entry, query = best[q, at], who[q]
+            floor = np.maximum(floor, np.partition(rough - error, -self.k, axis=1)[:, -self.k])
+        q, entry = np.nonzero((rough + error >= floor[:, None]) & (rough > -np.inf))
+        query = who[q]
         self.found.append((query, ids[entry], (self.vectors[query] * vectors[entry]).sum(axis=1)))
 
     def settle(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -153,6 +154,12 @@ def test_mix_is_written_in_shards_and_shuffled_there(spark, tmp_path):
     assert sum(a["doc_id"] == b["doc_id"] for a, b in zip(rows, rows[1:])) < 20
 
 
+def test_a_mix_can_be_mixed_again(spark):
+    once = mixing.mix_documents(table(spark, [f"text {i} of this mix" for i in range(60)]), shards=2)
+    twice = mixing.mix_documents(once, shards=2)
+    assert twice.columns == once.columns and twice.count() > 60
+
+
 def test_pipeline_keeps_shards_and_places(spark):
     mixed = corpus_pipeline.mix_sources(spark, table(spark, ["some words here"] * 40), "")
     tokens = corpus_pipeline.tokenize(spark, mixed, "")
@@ -202,6 +209,22 @@ def test_nearest_vectors_find_what_brute_force_finds(spark):
         assert got[q] == order[:10]
 
 
+def test_recall_of_a_walk_that_stops_early_at_any_scale(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(40, 16))[rng.integers(0, 40, 6000)] + 0.4 * rng.normal(size=(6000, 16))
+    results = []
+    for scale in (1.0, 1e-8, 1e8):
+        vectors = spark.createDataFrame(list(enumerate((x * scale).tolist())), "vec_id bigint, embedding array<double>")
+        found = vector_search.nearest_vectors(vectors, query_every=60, share=0.1, least=500)
+        results.append({(r["query_id"], r["vec_id"]) for r in found.collect()})
+    queries = range(0, 6000, 60)
+    products = x[::60] @ x.T
+    products[np.arange(100), queries] = -np.inf
+    want = {(q, int(i)) for q, row in zip(queries, products) for i in np.argsort(-row)[:20]}
+    assert len(results[0] & want) / len(want) >= 0.9
+    assert all(len(r ^ results[0]) <= 4 for r in results)  # rounding may move a vector to the next cell
+
+
 def test_cells_are_walked_by_summed_distance():
     rng = np.random.default_rng(1)
     a, b = rng.normal(size=6), rng.normal(size=7)
@@ -249,6 +272,21 @@ def test_secrets_by_pattern_and_by_format(spark):
     assert got[61]["spans"] == got[62]["spans"] == "" and got[63]["spans"] == "access:0:20"
 
 
+def test_time_to_scan_grows_with_the_length_of_a_text():
+    token = "0123456789abcdef" * 2  # made up
+    formats = [secret_scan.Automaton([f"{i:020d}" for i in range(50)])]
+    ordinary = np.zeros(784)
+
+    def seconds(n):
+        text = f"{token} {'7' * 20}; " * n
+        fixed, start = secret_scan.fixed_spans(text), time.process_time()
+        assert len(fixed) == n
+        secret_scan.format_spans(text, fixed, formats, ordinary)
+        return time.process_time() - start
+
+    assert seconds(16_000) < 8 * max(seconds(4_000), 0.05)
+
+
 @pytest.mark.parametrize("chars, lengths", [
     ("abcdefghijklmnopqrstuvwxyz0123456789", (10,)), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", (12,)), ("abcdef0123456789", (6, 6))])
 def test_short_plain_and_dotted_secrets_are_found(spark, chars, lengths):
