@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dnstrail import schemas
-from dnstrail.operators import clusters, features, history, models, infra, planning, quality, reports, runs, sketches, targets
+from dnstrail.operators import (backtest, clusters, exposure, features, history, infra, lookalikes, models, planning, quality,
+                                ranges, reports, runs, sketches, survival, targets)
 from dnstrail.operators.lookups import flatten_answers as _flatten_answers
 from dnstrail.operators.lookups import stage_lookups as _stage_lookups
-from dnstrail.plans import ingest, layout, merge, suite
+from dnstrail.plans import ingest, intervals, layout, merge, suite, summaries
 from dnstrail.session import scratch_path
 from dnstrail.sources.resolvers import ScriptedResolver
 from dnstrail.sources.store import Store
@@ -419,3 +420,53 @@ def domain_similarity_clusters(spark: SparkSession, root: str) -> DataFrame:
 def domain_run_features(spark: SparkSession, root: str) -> DataFrame:
     found = features.domain_run_features(*_t(spark, root, "resolution_log", "dns_records"))
     return layout.write_features(_layer(spark, root, "features"), found)
+
+
+# -- the history kept up to date ---------------------------------------------------
+
+
+def report_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """The six reports' figures, from a summary of each run."""
+    layer = _layer(spark, root, "summaries")
+    summaries.summarise_runs(layer)
+    return summaries.report_figures(layer)
+
+
+def answer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity intervals of all answers, written as tables that later runs are added to."""
+    layer = _layer(spark, root, "intervals")
+    intervals.build(layer)
+    return intervals.read(layer)
+
+
+# -- foresight and infrastructure --------------------------------------------------
+
+
+def _second_site(spark: SparkSession, root: str) -> list[DataFrame]:
+    """Lookup log and answers of the second site, which watches short-lived domains."""
+    store = _store(spark, root)
+    return [store.read(n, schemas.TABLES[t]) for n, t in (("watch_log", "resolution_log"), ("watch_records", "dns_records"))]
+
+
+def stop_model_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return backtest.stop_model_backtest(*_second_site(spark, root))
+
+
+def budgeted_lookups(spark: SparkSession, root: str) -> DataFrame:
+    return backtest.budgeted_lookups(*_t(spark, root, "resolution_log", "dns_records"))
+
+
+def domain_survival(spark: SparkSession, root: str) -> DataFrame:
+    return survival.domain_survival(*_second_site(spark, root))
+
+
+def flux_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return exposure.flux_exposure(_t(spark, root, "dns_records"))
+
+
+def busy_address_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return ranges.busy_address_ranges(_t(spark, root, "dns_records"))
+
+
+def lookalike_names(spark: SparkSession, root: str) -> DataFrame:
+    return lookalikes.lookalike_names(*_t(spark, root, "targets", "domains"))
