@@ -44,12 +44,12 @@ def txt_content(value="value") -> Column:
 
 def mail_host(value="value") -> Column:
     """Lower-cased MX host without trailing dots; empty for the null MX."""
-    return F.regexp_replace(F.lower(_after_first_space(_col(value))), r"\.+$", "")
+    return F.regexp_replace(F.lower(_after_first_space(_col(value))), r"\.+\z", "")
 
 
 def is_spf(content="content") -> Column:
     """TXT content that starts with ``v=spf1`` (any case), then a space or the end."""
-    return F.coalesce(_col(content).rlike(r"^(?i)v=spf1( |$)"), F.lit(False))
+    return F.coalesce(_col(content).rlike(r"^(?i)v=spf1( |\z)"), F.lit(False))
 
 
 def spf_policy_term(content="content") -> Column:

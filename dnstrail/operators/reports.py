@@ -5,9 +5,6 @@ time: it describes the store as written. Each one aggregates the fact table by
 ``domain_id`` before joining the domain names, so the join sees one row per
 domain (or per domain and value) instead of one per answer, and a hot key is
 combined map-side before any shuffle.
-
-Each report has a SQL statement beside it that states the same result over
-tables registered under their store names.
 """
 
 from __future__ import annotations
@@ -148,15 +145,6 @@ def resolution_outcomes(domains: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-LOW_TTL_DOMAINS_SQL = """
-SELECT * FROM (
-  SELECT d.name, round(avg(r.ttl)) AS avg_ttl, min(r.ttl) AS min_ttl, max(r.ttl) AS max_ttl
-  FROM domains d JOIN dns_records r ON r.domain_id = d.id
-  GROUP BY d.name)
-WHERE avg_ttl IS NOT NULL AND avg_ttl <= 300
-ORDER BY avg_ttl, name
-"""
-
 
 def low_ttl_domains(domains: DataFrame, records: DataFrame, max_avg_ttl: float = 300) -> DataFrame:
     """Fast-flux candidates: the TTL report's rows with a mean at or below ``max_avg_ttl``."""

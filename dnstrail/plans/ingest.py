@@ -24,7 +24,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dnstrail.operators.ids import assign_ids, next_id
+from dnstrail.operators.ids import assign_ids
 from dnstrail.operators.lookups import stage_lookups, staged_outcomes, staged_problem
 from dnstrail.operators.planning import due_lookups
 from dnstrail.operators.targets import normalize_targets, plan_lookups
@@ -34,15 +34,14 @@ from dnstrail.session import cut_lineage
 from dnstrail.sources.store import Store
 
 
-def new_domain_rows(names: DataFrame, domains: DataFrame) -> DataFrame:
-    """Rows for names not yet registered: ids above every existing id, in name order.
+def new_domain_rows(names: DataFrame, domains: DataFrame, first_id: int) -> DataFrame:
+    """Rows for names not yet registered: ids from ``first_id`` on, in name order.
 
     Strings compare by code point, so ids increase with the name in code-point
     order. ``created_at`` is the job's time.
     """
     unseen = names.select("name").join(domains.select("name"), "name", "left_anti")
-    base = next_id(domains)
-    return assign_ids(unseen, ["name"], base).select(
+    return assign_ids(unseen, ["name"], first_id).select(
         "id", "name", F.current_timestamp().alias("created_at")
     )
 
@@ -55,7 +54,7 @@ def register_domains(store: Store, names: DataFrame) -> DataFrame:
     not re-evaluated after the table has grown. A second call with the same
     names appends nothing.
     """
-    fresh = new_domain_rows(names, store.table("domains"))
+    fresh = new_domain_rows(names, store.table("domains"), store.free_id("domains"))
     store.append("domains", fresh.select(*DOMAINS.fieldNames()))
     return store.table("domains")
 
@@ -70,9 +69,9 @@ def _run_outcome(attempts: DataFrame) -> DataFrame:
     )
 
 
-def _look_up_and_load(store: Store, run_id: int, plan: DataFrame, resolver) -> DataFrame:
+def _look_up_and_load(store: Store, run_id: int, plan: DataFrame, resolver, new_run: bool = True) -> DataFrame:
     staged = stage_lookups(plan, resolver).withColumn("run_id", F.lit(run_id).cast("bigint"))
-    load = load_facts(store, staged.withColumn("reason", F.lit(None).cast("string")))
+    load = load_facts(store, staged.withColumn("reason", F.lit(None).cast("string")), new_runs=new_run)
     store.close_runs([run_id])
     return _run_outcome(staged_rows(store, load.number))
 
@@ -171,7 +170,7 @@ def resume_partial_run(
     plan = plan_lookups(run_domains(store, run_id), record_types).join(
         logged, ["domain_id", "record_type"], "left_anti"
     )
-    return _look_up_and_load(store, run_id, plan, resolver)
+    return _look_up_and_load(store, run_id, plan, resolver, new_run=False)
 
 
 def load_staged_run(store: Store, attempts: DataFrame) -> DataFrame:

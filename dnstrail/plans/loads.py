@@ -63,11 +63,14 @@ def _enter(store: Store, load: Load, finished: bool) -> None:
 
 
 def next_fact_ids(store: Store) -> tuple[int, int]:
-    """The next free ids of the log and of the answers: those the last load left, or one more than the largest stored."""
+    """The next free ids of the log and of the answers: behind the last load and all that merges have reserved.
+
+    Before the first load, they are above all stored ids.
+    """
     last = store.read("loads", LOADS).agg(F.max("next_log_id"), F.max("next_record_id")).first()
-    if last[0] is not None:
-        return last[0], last[1]
-    return next_id(store.table("resolution_log")), next_id(store.table("dns_records"))
+    if last[0] is None:
+        return store.free_id("resolution_log"), store.free_id("dns_records")
+    return max(last[0], store.reserved_until("resolution_log")), max(last[1], store.reserved_until("dns_records"))
 
 
 def enter_rows(store: Store) -> None:
@@ -116,12 +119,12 @@ def _not_logged(store: Store, staged: DataFrame, load: Load) -> DataFrame:
     return staged.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PAIR], "left_anti")
 
 
-def _finish(store: Store, load: Load, again: bool) -> None:
+def _finish(store: Store, load: Load, again: bool, new_runs: bool = False) -> None:
     staged = staged_rows(store, load.number)
     invalid = staged.filter(F.col("reason").isNotNull())
     invalid.write.mode("overwrite").parquet(store.path(f"quarantine/attempts/load={load.number}"))
     fresh = staged.filter(F.col("reason").isNull())
-    if load.batch is None:
+    if load.batch is None and not new_runs:
         fresh = _not_logged(store, fresh, load)
     next_record = _append(store, "dns_records", record_rows(fresh, load.record_id), load, load.record_id, again)
     next_log = _append(store, "resolution_log", log_rows(fresh, load.log_id), load, load.log_id, again)
@@ -136,12 +139,12 @@ def finish_stopped_loads(store: Store) -> None:
         _finish(store, Load(r["load"], r["runs"], r["next_log_id"], r["next_record_id"], r["batch"]), again=True)
 
 
-def load_facts(store: Store, checked: DataFrame, batch: str | None = None) -> Load | None:
+def load_facts(store: Store, checked: DataFrame, batch: str | None = None, new_runs: bool = False) -> Load | None:
     """Stage and load lookups: the columns of ``attempts`` and ``reason``, NULL where a row is valid.
 
     Each lookup must be there once. Invalid rows go to ``quarantine/attempts``. A ``batch`` name marks input
     that shares no lookup with other loads but may be handed over again as a whole: if it has been entered before,
-    nothing is loaded and None returned.
+    nothing is loaded and None returned. ``new_runs`` says that no lookup of these runs has been logged before.
     """
     finish_stopped_loads(store)
     before = store.read("loads", LOADS).collect()
@@ -153,5 +156,5 @@ def load_facts(store: Store, checked: DataFrame, batch: str | None = None) -> Lo
     log_id, record_id = next_fact_ids(store)
     load = Load(number, sorted(r for r in runs if r is not None), log_id, record_id, batch)
     _enter(store, load, finished=False)
-    _finish(store, load, again=False)
+    _finish(store, load, again=False, new_runs=new_runs)
     return load

@@ -1,41 +1,42 @@
 """Bring the store of another site, with ids of its own, into a store.
 
-The first free ids are saved in ``merges`` before anything else is written. Every new id follows from them and from
-the site's own tables, so a merge that was stopped can be run again: rows that had arrived are recognised by their id.
+Before anything else is written, ``merges`` reserves as many ids in each table as the site can need. Every other job takes
+ids behind them. The new ids follow from the first reserved ones and from the site's own tables, so a merge that was stopped
+can be run again, also after other jobs have written: rows that had arrived are recognised by their id.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from dnstrail.operators.ids import assign_ids, next_id
-from dnstrail.plans.loads import enter_rows, next_fact_ids
+from dnstrail.operators.ids import assign_ids
+from dnstrail.plans.loads import enter_rows, finish_stopped_loads, next_fact_ids
 from dnstrail.schemas import TABLES
-from dnstrail.sources.store import Store
+from dnstrail.sources.store import MERGES, Store
 
 FACTS = ("dns_records", "resolution_log")
 
-MERGES = T.StructType(
-    [T.StructField("site", T.StringType())] + [T.StructField(t, T.LongType()) for t in ("runs", "domains", *FACTS)]
-)
 
-
-def _first_ids(store: Store, site: str) -> tuple[dict[str, int], bool]:
-    """The first free id per table when this site's merge began, and whether it had begun before."""
+def _reserve(store: Store, site: str, tables: dict[str, DataFrame]) -> tuple[dict[str, int], dict[str, int], bool]:
+    """The first reserved id per table, the next one behind them, and whether this site's merge had begun before."""
+    names = ("runs", "domains", *FACTS)
     for r in store.read("merges", MERGES).filter(F.col("site") == site).collect():
-        return r.asDict(), True
+        return {t: r[f"first_{t}"] for t in names}, {t: r[f"next_{t}"] for t in names}, True
     log_id, record_id = next_fact_ids(store)
-    first = {"runs": next_id(store.runs()), "domains": next_id(store.table("domains")),
-             "dns_records": record_id, "resolution_log": log_id}
-    store.append("merges", store.spark.createDataFrame([(site, *first.values())], MERGES).coalesce(1))
-    return first, False
+    first = {"runs": store.free_id("runs"), "domains": store.free_id("domains"), "dns_records": record_id, "resolution_log": log_id}
+    following = {t: first[t] + tables[t].count() for t in ("runs", "domains")}
+    for t in FACTS:
+        low, high = tables[t].agg(F.min("id"), F.max("id")).first()
+        following[t] = first[t] + (0 if low is None else high - low + 1)
+    store.append("merges", store.spark.createDataFrame([(site, *first.values(), *(following[t] for t in names))], MERGES).coalesce(1))
+    return first, following, False
 
 
-def _new_domains(store: Store, domains: DataFrame, first: int) -> DataFrame:
+def _new_domains(store: Store, domains: DataFrame, first: int, following: int) -> DataFrame:
     """The site's domains as (old_domain_id, name, created_at, new_domain_id): known names keep the smallest known id."""
-    known = store.table("domains").filter(F.col("id") < first).groupBy("name").agg(F.min("id").alias("new_domain_id"))
+    known = store.table("domains").filter((F.col("id") < first) | (F.col("id") >= following)).groupBy("name").agg(
+        F.min("id").alias("new_domain_id"))
     unseen = assign_ids(domains.select("name").distinct().join(known, "name", "left_anti"), ["name"], first, "new_domain_id")
     ids = known.unionByName(unseen.select("name", "new_domain_id"))
     return domains.withColumnRenamed("id", "old_domain_id").join(ids, "name")
@@ -51,12 +52,15 @@ def merge_store(store: Store, site: str, tables: dict[str, DataFrame]) -> DataFr
 
     Returns per fact taken over: table_name, old_id, id, run_id, domain_id and the domain's name.
     """
-    first, again = _first_ids(store, site)
+    finish_stopped_loads(store)
+    first, following, again = _reserve(store, site, tables)
     runs = assign_ids(tables["runs"].dropDuplicates(["id"]).withColumnRenamed("id", "old_run_id"), ["old_run_id"], first["runs"])
     mapped = store.path(f"merged_domains/site={site}")
-    _new_domains(store, tables["domains"], first["domains"]).write.mode("overwrite").parquet(mapped)
+    own_ids = lambda column: F.col(column).between(first["domains"], following["domains"] - 1)
+    if store.table("domains").filter(own_ids("id")).isEmpty():  # else their ids are settled and saved
+        _new_domains(store, tables["domains"], first["domains"], following["domains"]).write.mode("overwrite").parquet(mapped)
     domains = store.spark.read.parquet(mapped)
-    registered = domains.filter(F.col("new_domain_id") >= first["domains"]).groupBy(F.col("new_domain_id").alias("id"), "name").agg(
+    registered = domains.filter(own_ids("new_domain_id")).groupBy(F.col("new_domain_id").alias("id"), "name").agg(
         F.min("created_at").alias("created_at"))
 
     def append(name: str, target: str, rows: DataFrame) -> None:

@@ -154,40 +154,3 @@ class ClientResolver:
         src = src.repartition(self.partitions or plan.sparkSession.sparkContext.defaultParallelism)
         schema = T.StructType(list(src.schema.fields) + list(STAGED.fields[3:]))
         return src.mapInPandas(_lookup_batches(self.make_client, self.retry_on, self.retry_wait, self.at_once), schema)
-
-
-class DnsPythonClient:
-    """Live lookups with dnspython, mapped to the five statuses.
-
-    Thin adapter; dnspython is imported on the executor when the first client
-    is built, and must be installed there.
-    """
-
-    def __init__(self, timeout: float = 5.0, nameservers: list[str] | None = None):
-        import dns.resolver
-
-        self._dns = dns
-        self._resolver = dns.resolver.Resolver()
-        self._resolver.lifetime = timeout
-        if nameservers:
-            self._resolver.nameservers = list(nameservers)
-
-    def lookup(self, name: str, record_type: str):
-        dns = self._dns
-        try:
-            answer = self._resolver.resolve(name, record_type)
-        except dns.resolver.NoAnswer:
-            return "noanswer", []
-        except dns.resolver.NXDOMAIN:
-            return "nxdomain", []
-        except dns.exception.Timeout:
-            return "timeout", []
-        except dns.exception.DNSException:
-            return "error", []
-        ttl = answer.rrset.ttl
-        return "ok", [(r.to_text(), ttl) for r in answer]
-
-
-def dnspython_client(timeout: float = 5.0, nameservers: list[str] | None = None):
-    """A client factory for :class:`ClientResolver` that builds a :class:`DnsPythonClient`."""
-    return lambda: DnsPythonClient(timeout, nameservers)

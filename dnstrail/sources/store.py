@@ -42,6 +42,13 @@ RUN_FINISHES = T.StructType(
     ]
 )
 
+#: Ids that merges of other stores reserved: per table the first one and the next free one behind them.
+MERGES = T.StructType(
+    [T.StructField("site", T.StringType())]
+    + [T.StructField(f"{which}_{t}", T.LongType())
+       for which in ("first", "next") for t in ("runs", "domains", "dns_records", "resolution_log")]
+)
+
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """Read Parquet at ``path`` with ``schema``; None when nothing is there."""
@@ -132,10 +139,19 @@ class Store:
         target = f"{self.path(name)}/run_id={int(run_id)}"
         df.drop("run_id").write.mode("overwrite").parquet(target)
 
+    def reserved_until(self, name: str) -> int:
+        """The first id of a table that no merge has reserved; 1 without merges."""
+        merges = _union(self._found("merges", MERGES))
+        return 1 if merges is None else merges.agg(F.max(f"next_{name}")).first()[0] or 1
+
+    def free_id(self, name: str) -> int:
+        """The next id of a table: above all stored ones and all that are reserved."""
+        last = self.table(name).agg(F.max("id")).first()[0]
+        return max(int(last or 0) + 1, self.reserved_until(name))
+
     def open_run(self, started_at=None) -> int:
-        """Append a start row for a new run and return its id (largest id + 1)."""
-        last = self.runs().agg(F.max("id")).first()[0]
-        run_id = int(last or 0) + 1
+        """Append a start row for a new run and return its id."""
+        run_id = self.free_id("runs")
         start = F.current_timestamp() if started_at is None else F.lit(started_at)
         row = self.spark.range(1).select(
             F.lit(run_id).cast("bigint").alias("id"),

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import spark_rows
 from dnstrail import schemas
 from dnstrail.operators.features import domain_run_features
-from dnstrail.plans import jobs, merge
+from dnstrail.plans import ingest, jobs, merge
+from dnstrail.sources.resolvers import ScriptedResolver
 from dnstrail.sources.store import Store
 
 T0 = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
@@ -26,14 +28,57 @@ def _records(spark, *rows):
 
 
 class Interrupted(Store):
-    """A store whose log cannot be appended to, as if the job had been stopped there."""
+    """A store in which one table cannot be appended to, as if the job had been stopped there."""
+
+    refused = "resolution_log"
 
     def append(self, name, df):
-        if name == "resolution_log":
+        if name == self.refused:
             raise InterruptedError(name)
         super().append(name, df)
 
 
+@pytest.mark.parametrize("refused", ["run_starts", "domains", "dns_records", "resolution_log", "loads"])
+def test_no_id_is_given_twice_whatever_stops(spark, tmp_path, refused):
+    """A load and a merge stop at some write; other jobs run in between; both are repeated. All rows are made up."""
+    store, broken = Store(spark, str(tmp_path)), Interrupted(spark, str(tmp_path))
+    broken.refused = refused
+    site = {
+        "runs": spark.createDataFrame([(1, T0, T0), (2, T0, T0)], schemas.RUNS),
+        "domains": spark.createDataFrame([(1, "a.test", T0), (2, "new.test", T0), (3, "z.test", T0)], schemas.DOMAINS),
+        "resolution_log": _log(spark, (5, 1, 1, "A", "ok"), (6, 2, 2, "A", "ok"), (7, 2, 3, "A", "nxdomain")),
+        "dns_records": _records(spark, (3, 1, 1, "A", "1.1.1.1", 5), (9, 2, 2, "A", "2.2.2.2", 5)),
+    }
+
+    def daily(into, *names):
+        scripted = [(n, "A", 1, "ok", [("9.9.9.9", 60)]) for n in names]
+        responses = spark.createDataFrame(scripted, schemas.TABLES["lookup_responses"])
+        targets = spark.createDataFrame([(n,) for n in names], schemas.TABLES["targets"])
+        return ingest.ingest_run(into, targets, ScriptedResolver(responses), ["A"])
+
+    daily(store, "a.test", "b.test")
+    for stopped in (lambda: daily(broken, "a.test", "c.test"), lambda: merge.merge_store(broken, "two", site)):
+        with pytest.raises(InterruptedError):
+            stopped()
+        daily(store, "new.test", "b.test")
+    merged = merge.merge_store(store, "two", site).collect()
+    daily(store, "a.test", "z.test")
+    assert sorted(map(tuple, merge.merge_store(store, "two", site).collect())) == sorted(map(tuple, merged)) and len(merged) == 5
+    names = {r["id"]: r["name"] for r in store.table("domains").collect()}
+    assert len(set(names.values())) == len(names) == store.table("domains").count()
+    assert {r["name"] for r in merged} == {"a.test", "new.test", "z.test"}
+    for table in ("runs", "resolution_log", "dns_records"):
+        ids = [r["id"] for r in store.table(table).collect()]
+        assert len(ids) == len(set(ids))
+    for r in merged:
+        row = store.table(r["table_name"]).filter(F.col("id") == r["id"]).first()
+        assert (row["run_id"], names[row["domain_id"]]) == (r["run_id"], r["name"])
+    lookups = store.table("resolution_log").groupBy("run_id").count().collect()
+    own_runs = {r["run_id"] for r in merged}
+    assert sorted(r["count"] for r in lookups if r["run_id"] in own_runs) == [1, 2]
+    assert all(r["count"] == 2 for r in lookups if r["run_id"] not in own_runs)
+
+
 def test_merge_gives_new_ids_and_can_be_repeated(spark, tmp_path):
     store = Store(spark, str(tmp_path / "main"))
     store.append("run_starts", spark.createDataFrame([(4, T0, T0)], schemas.RUNS))
