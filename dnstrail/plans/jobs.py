@@ -15,12 +15,12 @@ from dnstrail.operators import (backtest, clusters, exposure, features, history,
                                 ranges, reports, runs, sketches, survival, targets)
 from dnstrail.operators.lookups import flatten_answers as _flatten_answers
 from dnstrail.operators.lookups import stage_lookups as _stage_lookups
-from dnstrail.plans import ingest, intervals, layout, merge, suite, summaries
+from dnstrail.plans import ingest, intervals, layout, merge, repair, suite, summaries
 from dnstrail.session import scratch_path
 from dnstrail.sources.resolvers import ScriptedResolver
 from dnstrail.sources.store import Store
 from dnstrail.sources.streams import table_stream
-from dnstrail.streaming import alerts, loader, monitors
+from dnstrail.streaming import alerts, loader, monitors, silence
 
 # Default parameters of the packaged jobs.
 SNAPSHOT_RUN = 19
@@ -439,6 +439,15 @@ def answer_history(spark: SparkSession, root: str) -> DataFrame:
     return intervals.read(layer)
 
 
+def repair_store(spark: SparkSession, root: str) -> DataFrame:
+    return repair.repair_store(_store(spark, root), Store(spark, scratch_path(spark, "repaired")))
+
+
+def stream_silent_runs(spark: SparkSession, root: str) -> DataFrame:
+    sink, ckpt = _stream_dirs(spark, "silence")
+    return silence.run_silence_monitor(table_stream(spark, root, "resolution_log"), _t(spark, root, "runs"), sink, ckpt)
+
+
 # -- foresight and infrastructure --------------------------------------------------
 
 
