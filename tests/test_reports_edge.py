@@ -130,3 +130,10 @@ def test_second_identical_run_doubles_counts(spark, edge):
     assert double == {k: 2 * v for k, v in once.items()}
     shared = spark_rows(reports.shared_nameservers(domains, twice))
     assert shared[0][1] == 2 and len(shared[0][2]) == 6
+
+
+def test_low_ttl_domains(edge):
+    """a.example has a mean of 1822.5, b.example of 60.5, which rounds to 61, and c.example has no TTL at all."""
+    domains, records = edge[:2]
+    assert spark_rows(reports.low_ttl_domains(domains, records, 300)) == [("b.example", 61.0, 60, 61)]
+    assert [len(spark_rows(reports.low_ttl_domains(domains, records, most))) for most in (60, 61, 1823)] == [0, 1, 2]
