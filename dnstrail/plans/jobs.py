@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dnstrail import schemas
-from dnstrail.operators import (backtest, clusters, exposure, features, history, infra, lookalikes, models, planning, quality,
-                                ranges, reports, runs, sketches, survival, targets)
+from dnstrail.operators import (backtest, clusters, communities, exposure, features, history, infra, lookalikes, models,
+                                planning, quality, ranges, reports, runs, sketches, survival, targets)
 from dnstrail.operators.lookups import flatten_answers as _flatten_answers
 from dnstrail.operators.lookups import stage_lookups as _stage_lookups
 from dnstrail.plans import ingest, intervals, layout, merge, repair, suite, summaries
@@ -385,6 +385,10 @@ def infrastructure_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.infrastructure_clusters(_t(spark, root, "dns_records"))
 
 
+def infrastructure_communities(spark: SparkSession, root: str) -> DataFrame:
+    return communities.infrastructure_communities(_t(spark, root, "dns_records"))
+
+
 def merge_stores(spark: SparkSession, root: str) -> DataFrame:
     """The ``watch_*`` tables, a second site's store, merged into the main one."""
     layer = _layer(spark, root, "merge")
