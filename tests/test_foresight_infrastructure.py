@@ -181,6 +181,15 @@ def test_lookalikes_tell_who_is_registered(spark):
     assert got == {("example.co", "example.com", True, True), ("example.com", "exmple.com", True, False)}
 
 
+def test_lookalikes_are_not_gathered_on_the_driver(spark, tmp_path, capsys):
+    """A short file of names is joined without a broadcast, as the entries made of them may be many."""
+    spark.createDataFrame([("abc",), ("abd",)], "name string").write.parquet(f"{tmp_path}/names")
+    domains = spark.read.parquet(f"{tmp_path}/names").select(F.lit(1).alias("id"), "name")
+    lookalikes.lookalike_names(domains.select(F.col("name").alias("domain")), domains).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 # -- survival
 
 
