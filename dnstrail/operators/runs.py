@@ -30,14 +30,16 @@ def run_summary(log: DataFrame, records: DataFrame) -> DataFrame:
     ``nxdomain`` counts as a failure, as the lookup job counts it; repeated
     log rows of one lookup are all counted.
     """
-    per_domain_type = log.groupBy("run_id", "domain_id", "record_type").agg(
-        F.count("*").alias("_n"), F.count_if(is_error("status")).alias("_e")
+    per_type = log.groupBy("run_id", "record_type").agg(
+        F.count("*").alias("lookups"), F.count_if(is_error("status")).alias("errors")
     )
-    totals = per_domain_type.groupBy("run_id").agg(
-        F.count_distinct("domain_id").alias("domains"),
-        F.count_distinct("record_type").alias("record_types"),
-        F.sum("_n").alias("lookups"),
-        F.sum("_e").alias("errors"),
+    # types and domains are counted apart: their combinations are nearly as many as the log rows
+    per_domain = log.select("run_id", "domain_id").distinct()
+    totals = per_type.unionByName(per_domain, allowMissingColumns=True).groupBy("run_id").agg(
+        F.count("domain_id").alias("domains"),
+        F.count("record_type").alias("record_types"),
+        F.sum("lookups").alias("lookups"),
+        F.sum("errors").alias("errors"),
     )
     answers = records.groupBy("run_id").agg(F.count("*").alias("records"))
     return totals.join(answers, "run_id", "left").select(

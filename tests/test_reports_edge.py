@@ -96,6 +96,17 @@ def test_resolution_outcomes(edge):
     ]
 
 
+def test_run_summary_counts_types_and_domains_apart(spark, capsys):
+    """Repeated rows, null fields and a null run; no step holds every combination of domain and type."""
+    rows = [(1, 1, "A", "ok"), (1, 1, "A", "ok"), (1, 1, "a", "error"), (1, 2, "A", None), (1, None, None, "ok"), (None, 3, "NS", "ok")]
+    log = spark.createDataFrame([(i, *r, T0) for i, r in enumerate(rows)], "id int, run_id int, domain_id int, record_type string, status string, at timestamp")
+    records = spark.createDataFrame([(1,), (1,), (2,), (None,)], "run_id int")
+    found = runs.run_summary(log, records)
+    assert set(spark_rows(found)) == {(1, 2, 2, 5, 2, 2), (None, 1, 1, 1, 0, 0)}
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_run_summary_counts_nxdomain_as_error(edge):
     _, records, log = edge
     got = {r[0]: (r[4], r[5]) for r in spark_rows(runs.run_summary(log, records))}
