@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dnstrail.session import scratch_path
+from dnstrail.session import staged
 
 #: Two 64-bit columns that identify a document row by its content; rows that share both are copies of one row.
 ROW_KEYS = ["_row_key_a", "_row_key_b"]
@@ -28,16 +28,6 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     })
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet into the shared scratch folder and read it back.
-
-    Later steps then start from files that survive the loss of any executor, and nothing is computed twice.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_rows(df: DataFrame, schema: str, work: Callable[..., Iterator[tuple]], at_once: int = 256) -> DataFrame:
     """Map ``df`` in Arrow batches: ``work`` takes one list per column and yields output rows.
 

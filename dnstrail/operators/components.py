@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dnstrail.session import cut_lineage
+from dnstrail.session import cut_lineage, staged
 
 
 def star_links(members: DataFrame, node: str, group: list[str], fan: int = 10_000) -> DataFrame:
@@ -38,16 +38,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.filter("a IS NOT NULL AND b IS NOT NULL")
     both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = cut_lineage(both.groupBy("a").agg(F.min("b").alias("near")).select(
-        F.col("a").alias("node"), F.least("a", "near").alias("label")))
+    labels = staged(both.groupBy("a").agg(F.min("b").alias("near")).select(
+        F.col("a").alias("node"), F.least("a", "near").alias("label")), "labels")
     while True:
-        near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))
-        seen = labels.join(near, F.col("node") == F.col("a")).select("node", "label", F.least("label", "near").alias("best"))
+        near = both.join(labels.hint("merge"), F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))
+        seen = labels.join(near.hint("merge"), F.col("node") == F.col("a")).select("node", "label", F.least("label", "near").alias("best"))
         told = seen.select("node", "best").union(seen.select(F.col("label"), "best")).groupBy("node").agg(F.min("best").alias("best"))
         told = cut_lineage(told)
         next_label = told.select(F.col("node").alias("_of"), F.col("best").alias("_its"))
         flat = told.join(next_label, F.col("best") == F.col("_of")).select("node", F.least("best", "_its").alias("new"))
-        step = cut_lineage(labels.join(flat, "node").select("node", "label", "new"))
+        step = staged(labels.join(flat.hint("merge"), "node").select("node", "label", "new"), "labels")
         labels = step.select("node", F.col("new").alias("label"))
         if step.filter("new < label").isEmpty():
             return labels.withColumnRenamed("label", "component")

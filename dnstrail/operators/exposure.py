@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dnstrail.operators.clusters import infrastructure_edges
 from dnstrail.operators.infra import fast_flux_candidates
-from dnstrail.session import cut_lineage
+from dnstrail.session import cut_lineage, staged
 
 
 def spread(edges: DataFrame, suspects: DataFrame, error: float = 1e-8) -> DataFrame:
@@ -37,12 +37,12 @@ def spread(edges: DataFrame, suspects: DataFrame, error: float = 1e-8) -> DataFr
 
     def mean_levels(state: DataFrame, column: str) -> DataFrame:
         """``state`` with the mean level of each node's values, if ``column`` is the exposure."""
-        levels = links.join(state.select("node", column), "node").groupBy("value").agg(
+        levels = links.join(state.select("node", column).hint("merge"), "node").groupBy("value").agg(
             F.sum(F.col("members") * F.col(column)).alias("total")).join(sizes, "value").select(
             "value", (F.col("total") / F.col("users")).alias("level"))
         sums = links.join(levels, "value").groupBy("node").agg(F.sum("level").alias("levels"))
         own = (F.col("n_values") - F.size("shared")) * F.col(column)
-        return state.join(sums, "node", "left").withColumn(
+        return state.join(sums.hint("merge"), "node", "left").withColumn(
             "mean_level", (own + F.coalesce("levels", F.lit(0.0))) / F.col("n_values")).drop("levels")
 
     # The eigenvalues of the system lie between 1/2 and 1.
@@ -55,12 +55,12 @@ def spread(edges: DataFrame, suspects: DataFrame, error: float = 1e-8) -> DataFr
         moved = mean_levels(state, "step").withColumns({
             "exposure": F.col("exposure") + F.col("step"),
             "residual": F.col("residual") - F.col("step") + F.col("mean_level") / 2}).drop("mean_level")
-        state = cut_lineage(moved.withColumn(
-            "step", following * ratio * F.col("step") + 2 * following / reach * F.col("residual")))
+        state = staged(moved.withColumn(
+            "step", following * ratio * F.col("step") + 2 * following / reach * F.col("residual")), "exposure")
         ratio = following
         if 2 * (state.agg(F.max(F.abs("residual"))).first()[0] or 0.0) <= error:
             break
-    solved = nodes.join(state.select("node", "exposure"), "node").select(*alike, "exposure")
+    solved = nodes.join(state.select("node", "exposure").hint("merge"), "node").select(*alike, "exposure")
     bounded = F.least(F.lit(1.0), F.greatest(F.col("exposure"), F.when(F.col("candidate"), 0.5).otherwise(0.0)))
     return domains.join(solved, alike).select("domain_id", "candidate", bounded.alias("exposure"))
 
