@@ -5,11 +5,13 @@ bits behind the first one: 16 bits instead of 64. Four registers make one band.
 candidates. For the bands, an empty bucket borrows the register of another, found by a fixed walk, so that short texts
 have whole bands too. At a similarity of 0.8, a pair shares no band in 5 of 100 million cases.
 
-Texts with equal word pairs are one node. The search then avoids comparing all pairs of a large group:
+Texts with equal word pairs are one node. The smallest node of a band is its hub. Near copies share most of their bands
+and these have few hubs, so nodes are gathered by hub, not by band: nodes that share a band also share its hub, and a
+node has a few hubs instead of 32 bands. The search then avoids comparing all pairs of a large family, the nodes of a hub:
 
-1. Each node is checked against one member of its bands, the one it shares most bands with. In a group of near copies
-   this already joins nearly all.
-2. In bands whose members are still in several groups, all members outside the largest group are compared with all
+1. Each node is checked against the hub it shares most bands with. In a family of near copies this already joins nearly
+   all.
+2. In families whose nodes are still in several groups, all nodes outside the largest group are compared with all
    others, in blocks of bounded size. An estimate from the sketches, corrected for registers that agree by chance,
    leaves out pairs far below the threshold. A block returns only the links that join its groups.
 
@@ -29,8 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dnstrail.llm.common import map_rows, staged, utf8
-from dnstrail.operators.components import connected_components, star_links
+from dnstrail.llm.common import map_rows, small, staged, utf8
+from dnstrail.operators.components import connected_components
 
 BUCKETS = 128
 PER_BAND = 4
@@ -185,50 +187,55 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
             else:
                 found[node.as_py()].append(hashes.values.to_numpy().view(np.uint64))
         for node, others in partners.items():
-            listed = [(o, s) for o in others for s in found[o]]
-            for mine in found[node]:
-                for (other, _), similar in zip(listed, _similar(mine, [s for _, s in listed], least)):
-                    if similar:
-                        yield node, other
+            names, listed = zip(*((o, s) for o in others for s in found[o]))
+            near = np.any([_similar(mine, listed, least) for mine in found[node]], axis=0)
+            yield from ((node, other) for other in {o for o, similar in zip(names, near) if similar})
 
     return map_groups(rows, "place", "a bigint, b bigint", check)
 
 
 def _likely_here(group: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Likely pairs of a group of sketches from one band, without those that share an earlier band too."""
+    """Likely pairs of a group of sketches."""
     sizes, names, apart = (group.column(c).to_numpy() for c in ("n_shingles", "component", "apart"))
     lent, own = (b"".join(group.column(c).to_pylist()) for c in ("lent", "own"))
     lent = np.frombuffer(lent, np.uint16).reshape(-1, BUCKETS)
     own = np.unpackbits(np.frombuffer(own, np.uint8).reshape(len(lent), -1), axis=1) > 0
-    i, j = likely_pairs(lent, own, sizes, names, np.flatnonzero(apart), least)
-    bands = np.ascontiguousarray(lent).view(np.uint64)
-    this = np.flatnonzero((bands[0] ^ _BAND_MARKS).view(np.int64) == group.column("key")[0].as_py())[0]
-    here = ~(bands[i, :this] == bands[j, :this]).any(axis=1)
-    return i[here], j[here]
+    return likely_pairs(lent, own, sizes, names, np.flatnonzero(apart), least)
+
+
+def _joined_to(links: DataFrame) -> DataFrame:
+    """Rows (node, component) for the ``a`` of links (a, b), one link per a and b < a: a node up to four links further on.
+
+    Nodes of one component are connected, but connected nodes may have different ones.
+    """
+    for _ in range(2):
+        links = links.join(links.select(F.col("a").alias("b"), F.col("b").alias("next")), "b", "left").select(
+            "a", F.coalesce("next", "b").alias("b"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def _across_groups(members: DataFrame, sketches: DataFrame, sets: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) that join different ``groups`` of nodes, as far as nodes of both share a band.
+    """Links (a, b) that join different ``groups`` of nodes, as far as nodes of both share a hub.
 
     A first pass over the sketches finds which nodes have a likely partner in their block, a second one compares the full
     sets of these. Each block returns no more links than it needs to join its groups.
     """
-    named = members.join(groups, "node", "left").select("node", "key", F.coalesce("component", "node").alias("component"))
-    sizes = named.groupBy("key", "component").agg(F.count("*").alias("n"))
-    mixed = staged(sizes.groupBy("key").agg(
+    named = members.join(groups, "node", "left").select("node", "hub", F.coalesce("component", "node").alias("component"))
+    sizes = named.groupBy("hub", "component").agg(F.count("*").alias("n"))
+    mixed = staged(sizes.groupBy("hub").agg(
         F.sum("n").alias("n_rows"), F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups"),
-    ).filter("groups > 1").select("key", "n_rows", F.col("top.component").alias("largest"),
+    ).filter("groups > 1").select("hub", "n_rows", F.col("top.component").alias("largest"),
                                   F.ceil(F.col("n_rows") / _BLOCK).alias("all_blocks"),
-                                  F.ceil((F.col("n_rows") - F.col("top.n")) / _BLOCK).alias("apart_blocks")), "mixed-bands")
+                                  F.ceil((F.col("n_rows") - F.col("top.n")) / _BLOCK).alias("apart_blocks")), "mixed-families")
     apart = F.col("component") != F.col("largest")
     deal = F.xxhash64("node")
-    places = lambda rows, columns: F.flatten(F.transform(rows, lambda i: F.transform(columns, lambda j: F.xxhash64("key", i, j))))
+    places = lambda rows, columns: F.flatten(F.transform(rows, lambda i: F.transform(columns, lambda j: F.xxhash64("hub", i, j))))
     every = lambda n: F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)
-    rows = join_counted(named, mixed, "key").withColumn("places", F.array_distinct(F.concat(
+    rows = join_counted(named, mixed, "hub").withColumn("places", F.array_distinct(F.concat(
         places(every("apart_blocks"), F.array(F.pmod(deal, "all_blocks"))),
         F.when(apart, places(F.array(F.pmod(deal, "apart_blocks")), every("all_blocks"))).otherwise(F.array().cast("array<bigint>")))))
-    rows = rows.select("key", "node", "component", apart.alias("apart"), F.explode("places").alias("place")).join(sketches, "node")
-    columns = ["place", "key", "node", "component", "apart", "n_shingles", "lent", "own"]
+    rows = rows.select("node", "component", apart.alias("apart"), F.explode("places").alias("place")).join(sketches, "node")
+    columns = ["place", "node", "component", "apart", "n_shingles", "lent", "own"]
 
     def likely(group: pa.Table) -> Iterator[tuple]:
         involved = np.unique(np.concatenate(_likely_here(group, least)))
@@ -255,8 +262,7 @@ def _across_groups(members: DataFrame, sketches: DataFrame, sets: DataFrame, gro
                             joined[group_of(other)] = group_of(node)
                             yield nodes[node], nodes[other]
 
-    schema = ("place bigint, key bigint, node bigint, component bigint, apart boolean, n_shingles bigint, lent binary, "
-              "own binary")
+    schema = "place bigint, node bigint, component bigint, apart boolean, n_shingles bigint, lent binary, own binary"
     involved = staged(map_groups(rows, "place", schema, likely), "likely-nodes")
     return map_groups(involved.join(sets, "node"), "place", "a bigint, b bigint", compare)
 
@@ -296,21 +302,22 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 2, least: float =
     keyed = map_rows(sketches.select("node", "lent"), "node bigint, key bigint", lambda nodes, lent: (
         (n, k) for n, r in zip(nodes, lent) for k in (np.frombuffer(r, np.uint64) ^ _BAND_MARKS).view(np.int64).tolist()))
     keyed = staged(keyed, "bands")
-    shared = staged(keyed.groupBy("key").agg(F.count("*").alias("n_rows")).filter("n_rows > 1"), "shared-bands")
-    members = staged(join_counted(keyed, shared, "key").distinct(), "band-members")
+    shared = staged(keyed.groupBy("key").agg(F.count("*").alias("n_rows"), F.min("node").alias("hub")).filter("n_rows > 1"), "shared-bands")
+    members = staged(join_counted(keyed, shared, "key").groupBy("node", "hub").agg(F.count("*").alias("n")), "families")
 
+    wanted = members.select(F.col("node").alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8().alias("text")).join(
-        members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        small(wanted, wanted.count()), "doc_id", "left_semi")  # a few ids go to the texts, not the texts to the ids
     sets = staged(map_rows(texts, "node bigint, hashes array<bigint>", lambda ids, texts: (
         (i, shingle_set(t, words_per_shingle).view(np.int64)) for i, t in zip(ids, texts))).filter(
         F.size("hashes") > 0).distinct(), "shingle-sets")
 
-    met = star_links(members, "node", ["key"]).filter("a != b").groupBy("a", "b").agg(F.count("*").alias("n"))
-    first = staged(met.groupBy("a").agg(F.max(F.struct("n", "b")).alias("top")).select("a", F.col("top.b").alias("b")), "first-pairs")
+    first = staged(members.filter("node != hub").groupBy("node").agg(F.max(F.struct("n", "hub")).alias("top")).select(
+        F.col("node").alias("a"), F.col("top.hub").alias("b")), "first-pairs")
     parts = 1 + first.count() // 10_000  # bounds how many sets meet in one place
     first = first.withColumn("place", F.xxhash64("b", F.pmod(F.xxhash64("a"), F.lit(parts))))
     links = staged(_confirmed(first, sets, least), "first-links")
-    more = _across_groups(members, sketches, sets, connected_components(links), least)
+    more = _across_groups(members, sketches, sets, staged(_joined_to(links), "first-groups"), least)
     linked = connected_components(links.unionByName(more))
 
     named = equal.join(linked, "node", "left").select("digest", "n_rows", F.coalesce("component", "node").alias("component_id"))

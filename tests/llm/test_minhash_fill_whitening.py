@@ -72,6 +72,26 @@ def test_large_group_of_near_copies_keeps_its_outsiders_apart(spark, monkeypatch
     assert {i: r["component_id"] for i, r in by_id(minhash.near_duplicates(docs)).items()} == want
 
 
+def test_near_copies_are_compared_once_per_hub_and_not_per_band(spark, monkeypatch):
+    """Texts with many bands in common, some of them too far from all others for a link."""
+    dealt, map_groups = [], minhash.map_groups
+
+    def counted(df, *more):
+        if "lent" in df.columns and "hashes" not in df.columns:
+            dealt.append(df.count())
+        return map_groups(df, *more)
+
+    monkeypatch.setattr(minhash, "map_groups", counted)
+    pick = random.Random(9)
+    base = [f"w{i}" for i in range(80)]
+    texts = [edited(pick, base, 12 if i % 8 == 7 else pick.randint(1, 3)) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    want = components({i: pairs_of_words(t) for i, t in enumerate(texts)})
+    assert len(set(want.values())) > 20
+    assert {i: r["component_id"] for i, r in by_id(minhash.near_duplicates(docs)).items()} == want
+    assert len(dealt) == 1 and dealt[0] < 8 * len(texts)
+
+
 def test_rows_without_id_and_repeated_ids(spark):
     docs = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (None, "d e f"), (5, "x y"), (5, "a b c")], "doc_id bigint, text string")
     got = sorted(minhash.near_duplicates(docs).select("doc_id", "component_id", "kept").collect(), key=repr)
