@@ -1,9 +1,8 @@
 """Nearest neighbours by inner product with an inverted multi-index.
 
-Vectors are cut in two halves, and each half is quantised by a codebook of its own, so few centroids make many cells. For
-a query, the distances to the centroids of each half are sorted, and a heap walks the centroid pairs by summed distance,
-nearest first, until the cells walked hold the wanted share of all vectors. Their entries are then ranked by the exact
-inner product of the original vectors.
+Vectors are cut in two halves, and each half is quantised by a codebook of its own, so few centroids make many cells. A
+query walks the centroid pairs by summed distance, nearest first, until the cells walked hold the wanted share of all
+vectors. Their entries are then ranked by the exact inner product of the original vectors.
 
 Queries go out in blocks of bounded size. Each block meets the whole index in one pass; a task keeps no more than the
 nearest ``k`` vectors per query, whatever the size or density of a cell. Codebooks are fitted on a bounded sample.
@@ -11,8 +10,6 @@ nearest ``k`` vectors per query, whatever the size or density of a cell. Codeboo
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -36,25 +33,11 @@ def nearest_centroid(half: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres**2).sum(axis=1) - 2 * half @ centres.T, axis=1)
 
 
-def walk_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: int) -> list[int]:
-    """Cells (i, j), numbered i * len(second) + j, by ascending first[i] + second[j] until they hold ``wanted`` entries.
-
-    The heap holds the border of the pairs walked so far; a pair enters when both its lower neighbours are done.
-    """
-    a, b = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
-    heap, done, out, held = [(first[a[0]] + second[b[0]], 0, 0)], np.zeros(len(a) + 1, np.int64), [], 0
-    while heap and held < wanted:
-        _, i, j = heapq.heappop(heap)
-        cell = int(a[i]) * len(second) + int(b[j])
-        done[i] = j + 1
-        if sizes[cell]:
-            out.append(cell)
-            held += int(sizes[cell])
-        if i + 1 < len(a) and done[i + 1] == j:
-            heapq.heappush(heap, (first[a[i + 1]] + second[b[j]], i + 1, j))
-        if j + 1 < len(b) and (i == 0 or done[i - 1] > j + 1):
-            heapq.heappush(heap, (first[a[i]] + second[b[j + 1]], i, j + 1))
-    return out
+def walk_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: int) -> np.ndarray:
+    """Cells (i, j), numbered i * len(second) + j, by ascending first[i] + second[j] until they hold ``wanted`` entries."""
+    order = np.argsort(np.add.outer(first, second).ravel(), kind="stable")
+    order = order[sizes[order] > 0]
+    return order[:np.searchsorted(np.cumsum(sizes[order]), wanted) + 1]
 
 
 def _few_of_each(vectors: np.ndarray, k: int) -> np.ndarray:
@@ -67,39 +50,61 @@ def _few_of_each(vectors: np.ndarray, k: int) -> np.ndarray:
 
 
 class _Nearest:
-    """The ``k`` nearest entries found so far for each query of a block; ties go to the smaller id."""
+    """The ``k`` nearest entries found so far for each query of a block; ties go to the smaller id.
+
+    Products are first bounded from above in single precision. Only entries whose bound reaches the query's ``k``-th best
+    score so far get an exact score.
+    """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, visitors: dict[int, np.ndarray], k: int):
-        self.ids, self.vectors, self.visitors, self.k = ids, vectors, visitors, k
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, walks: np.ndarray, k: int):
+        self.ids, self.vectors, self.k = ids, vectors, k
+        self.walks = np.ascontiguousarray(np.unpackbits(walks, axis=1).T).view(bool)  # a row for each cell
+        largest = np.abs(vectors).max(axis=1)
+        unit = vectors / largest[:, None]
+        lengths = np.sqrt((unit**2).sum(axis=1))
+        self.lengths = largest * lengths
+        self.short = np.column_stack([unit / lengths[:, None], np.ones(len(ids))]).astype(np.float32)
         self.limit = np.full(len(ids), -np.inf)
-        self.found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        self.found, self.pending = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
 
     def add(self, cell: int, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Rank entries of one cell, ordered by id, for the queries whose walk came by."""
-        who = self.visitors.get(cell)
-        if who is None:
+        who = np.flatnonzero(self.walks[cell])
+        if not len(who):
             return
         few = _few_of_each(vectors, self.k + 1)  # one more, as a query's own vector does not count
-        ids, vectors = ids[few], vectors[few]
-        rough = self.vectors[who] @ vectors.T
-        rough[self.ids[who][:, None] == ids[None]] = -np.inf
-        lengths = (np.sqrt((x**2).sum(axis=1)) for x in (self.vectors[who], vectors))
-        error = np.multiply.outer(*lengths) * (4 * np.finfo(float).eps * vectors.shape[1])  # of a product, at most
-        floor = self.limit[who]
-        if len(ids) > self.k:
-            floor = np.maximum(floor, np.partition(rough - error, -self.k, axis=1)[:, -self.k])
-        q, entry = np.nonzero((rough + error >= floor[:, None]) & (rough > -np.inf))
-        query = who[q]
-        self.found.append((query, ids[entry], (self.vectors[query] * vectors[entry]).sum(axis=1)))
+        ids, vectors, short = ids[few], vectors[few], self.short[who]
+        unit = np.abs(vectors).max()
+        scaled = vectors / unit
+        error = np.sqrt((scaled**2).sum(axis=1)) * (4 * np.finfo(np.float32).eps * short.shape[1]) + 1e-35  # at most
+        scaled = np.column_stack([scaled, error]).astype(np.float32)
+        at_once = max(4 * self.k, 4_000_000 // len(who))
+        for start in range(0, len(ids), at_once):
+            part = slice(start, start + at_once)
+            above = short @ scaled[part].T
+            with np.errstate(over="ignore"):
+                floor = (self.limit[who] / self.lengths[who] / unit).astype(np.float32)
+            new = np.flatnonzero(floor == -np.inf)
+            if len(new) and above.shape[1] > self.k + 1:
+                below = above[new] - 2 * scaled[part, -1]
+                floor[new] = np.partition(below, -self.k - 1, axis=1)[:, -self.k - 1]
+            q, entry = np.divmod(np.flatnonzero(above >= floor[:, None]), above.shape[1])
+            query, entry = who[q], entry + start
+            score = np.concatenate([(self.vectors[query[a:a + 50_000]] * vectors[entry[a:a + 50_000]]).sum(axis=1)
+                                    for a in range(0, len(query) + 1, 50_000)])
+            keep = (score >= self.limit[query]) & (self.ids[query] != ids[entry])
+            self.found.append((query[keep], ids[entry[keep]], score[keep]))
+            self.pending += int(keep.sum())
+            if self.pending > max(10_000, self.k * len(self.ids)):
+                self.settle()
 
     def settle(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         query, entry, score = (np.concatenate(x) for x in zip(*self.found))
         order = np.lexsort((entry, -score, query))
         query, entry, score = query[order], entry[order], score[order]
-        starts = np.searchsorted(query, query, "left")
-        keep = np.arange(len(query)) - starts < self.k
-        self.found = [(query[keep], entry[keep], score[keep])]
-        last = np.arange(len(query)) - starts == self.k - 1
+        place = np.arange(len(query)) - np.searchsorted(query, query, "left")
+        keep, last = place < self.k, place == self.k - 1
+        self.found, self.pending = [(query[keep], entry[keep], score[keep])], 0
         self.limit[query[last]] = score[last]
         return self.found[0]
 
@@ -142,13 +147,25 @@ def nearest_vectors(vectors: DataFrame, query_every: int = 20, k: int = 20, cent
     sizes = np.zeros(len(books[0]) * len(books[1]), np.int64)
     for cell, n in index.groupBy("cell").count().collect():
         sizes[cell] = n
+    wanted = max(least, round(share * total))
+
+    @F.pandas_udf("binary")
+    def walk_of(column: pd.Series) -> pd.Series:
+        x = np.stack(column.to_numpy())
+        near = -(x[:, :middle] @ books[0].T), -(x[:, middle:] @ books[1].T)  # least is nearest
+        walked = np.zeros((len(x), len(sizes)), bool)
+        for row, first, second in zip(walked, *near):
+            row[walk_cells(first, second, sizes, wanted)] = True
+        return pd.Series([row.tobytes() for row in np.packbits(walked, axis=1)])
+
     queries = index.filter(F.col("vec_id") % query_every == 0)
     blocks = max(1, -(-queries.count() // block))
     results = []
     for number in range(blocks):
-        mine = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).select("vec_id", "vector").toArrow()
+        mine = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number)
+        mine = mine.select("vec_id", "vector", walk_of("vector").alias("walk")).toArrow()
         if len(mine):
-            results.append(index.mapInArrow(_search(spark, mine, books, sizes, max(least, round(share * total)), k), out))
+            results.append(index.mapInArrow(_search(spark, mine, k), out))
     if not results:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     found = results[0]
@@ -158,17 +175,11 @@ def nearest_vectors(vectors: DataFrame, query_every: int = 20, k: int = 20, cent
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _search(spark, queries: pa.Table, books: list[np.ndarray], sizes: np.ndarray, wanted: int, k: int):
+def _search(spark, queries: pa.Table, k: int):
     """A pass of one block of queries over the index."""
-    ids = queries.column("vec_id").to_numpy()
-    vectors = queries.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    middle = books[0].shape[1]
-    near = [-(vectors[:, :middle] @ books[0].T), -(vectors[:, middle:] @ books[1].T)]  # least is nearest
-    visitors: dict[int, list[int]] = {}
-    for q, (first, second) in enumerate(zip(*near)):
-        for cell in walk_cells(first, second, sizes, wanted):
-            visitors.setdefault(cell, []).append(q)
-    sent = spark.sparkContext.broadcast((ids, vectors, {c: np.array(q) for c, q in visitors.items()}))
+    vectors = queries.column("vector").combine_chunks().flatten().to_numpy().reshape(len(queries), -1)
+    walks = np.array([np.frombuffer(w, np.uint8) for w in queries.column("walk").to_pylist()])
+    sent = spark.sparkContext.broadcast((queries.column("vec_id").to_numpy(), vectors, walks))
 
     def run(batches):
         nearest = _Nearest(*sent.value, k)
@@ -179,7 +190,6 @@ def _search(spark, queries: pa.Table, books: list[np.ndarray], sizes: np.ndarray
             for a, b in zip(edges, edges[1:]):
                 if b > a:
                     nearest.add(int(cells[a]), entries[a:b], x[a:b])
-            nearest.settle()
         query, entry, score = nearest.settle()
         for a in range(0, len(query), 50_000):
             part = slice(a, a + 50_000)

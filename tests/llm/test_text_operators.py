@@ -225,6 +225,38 @@ def test_recall_of_a_walk_that_stops_early_at_any_scale(spark):
     assert all(len(r ^ results[0]) <= 4 for r in results)  # rounding may move a vector to the next cell
 
 
+def ranked(ids, x, queries, cells, k=20):
+    """The nearest entries when every query walks through all cells, as (query, id, score) columns."""
+    nearest = vector_search._Nearest(ids[queries], x[queries], np.full((len(queries), -(-cells // 8)), 255, np.uint8), k)
+    for cell, entries in enumerate(np.array_split(np.arange(len(x)), cells)):
+        nearest.add(cell, ids[entries], x[entries])
+    return nearest.settle()
+
+
+def test_exact_ranking_of_vectors_of_very_different_length():
+    rng = np.random.default_rng(5)
+    x = rng.integers(-3, 4, (1500, 6)) * 10.0 ** rng.integers(-30, 30, (1500, 1)) + [1e-40, 0, 0, 0, 0, 0]
+    x[700:760], x[1000:] = x[3], x[1000:] % 2 + 1  # copies and many ties
+    ids, queries = np.arange(1500) * 7, np.arange(0, 1500, 25)
+    query, entry, score = ranked(ids, x, queries, 30)
+    for place, q in enumerate(queries):
+        exact = (x[q] * x).sum(axis=1)
+        want = [i for i in np.lexsort((ids, -exact)) if i != q][:20]
+        assert entry[query == place].tolist() == ids[want].tolist()
+        assert score[query == place].tolist() == exact[want].tolist()
+
+
+def test_ranking_costs_little_more_than_the_products():
+    x = np.random.default_rng(6).normal(size=(8000, 64))
+    queries = np.arange(0, 8000, 4)
+    start = time.process_time()
+    np.partition(x[queries] @ x.T, -20, axis=1)
+    plain = time.process_time() - start
+    start = time.process_time()
+    assert len(ranked(np.arange(8000), x, queries, 256)[0]) == 20 * len(queries)
+    assert time.process_time() - start < 16 * max(plain, 0.1)
+
+
 def test_cells_are_walked_by_summed_distance():
     rng = np.random.default_rng(1)
     a, b = rng.normal(size=6), rng.normal(size=7)
